@@ -166,3 +166,66 @@ def export_addresses_csv(spark: SparkSession, root: str, country: str = "US", ou
 
 def address_depth_counts_job(spark: SparkSession, root: str, country: str = "US") -> DataFrame:
     return address_depth_counts(read_table(spark, root, "addresses"), country)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over tables registered under their own names, stating what the
+# jobs above return; the test suite runs it in an independent engine.
+
+LOCATED_ADDRESSES_SQL = """
+SELECT id, number, unit, street, postcode, address_levels[1].value AS state,
+       address_levels[2].value AS city, postal_city, geometry
+FROM addresses WHERE country = 'US' AND geometry IS NOT NULL
+"""
+
+ALL_ADDRESSES_SQL = """
+SELECT id, number, unit, street, postcode, address_levels[1].value AS state,
+       address_levels[2].value AS city, postal_city, geometry
+FROM addresses WHERE country = 'US'
+"""
+
+ADDRESSES_WITH_STREET_SQL = """
+SELECT id, number, unit, street, address_levels[2].value AS city, address_levels[1].value AS state,
+       postal_city, postcode, country, geometry
+FROM addresses WHERE country = 'US' AND geometry IS NOT NULL AND street IS NOT NULL
+"""
+
+ADDRESSES_RAW_LEVELS_SQL = """
+SELECT id, number, unit, street, postal_city, postcode, address_levels, geometry
+FROM addresses WHERE country = 'US'
+"""
+
+ADDRESSES_FULL_SQL = "SELECT * FROM addresses WHERE country = 'US'"
+
+ADDRESS_LEVELS_SQL = """
+SELECT member, member_row, address_levels[1].value AS state, address_levels[2].value AS city,
+       CAST(len(address_levels) AS INTEGER) AS depth
+FROM addresses
+"""
+
+ADDRESS_DEPTH_COUNTS_SQL = """
+SELECT CAST(len(address_levels) AS INTEGER) AS depth, count(*) AS n
+FROM addresses WHERE country = 'US' AND geometry IS NOT NULL GROUP BY 1
+"""
+
+ADDRESS_COUNTS_BY_STATE_SQL = """
+SELECT address_levels[1].value AS state, address_levels[2].value AS city, count(*) AS n
+FROM addresses WHERE country = 'US' AND geometry IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_POSTCODES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, postcode) AS INTEGER) AS rank, postcode, n
+FROM (SELECT postcode, count(*) AS n FROM addresses
+      WHERE country = 'US' AND geometry IS NOT NULL AND postcode IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, postcode LIMIT 20
+"""
+
+DUPLICATE_ADDRESS_CANDIDATES_SQL = """
+SELECT number_n, street_n, postcode_n, country_n, list_sort(list(DISTINCT id)) AS ids,
+       count(DISTINCT id) AS n_ids
+FROM (SELECT lower(trim(number)) AS number_n, lower(trim(street)) AS street_n,
+             lower(trim(postcode)) AS postcode_n, lower(trim(country)) AS country_n, id
+      FROM addresses
+      WHERE number IS NOT NULL AND street IS NOT NULL AND postcode IS NOT NULL AND country IS NOT NULL)
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT id) >= 2
+"""

@@ -246,3 +246,107 @@ def extract_window_envelope(spark: SparkSession, root: str, window=S.DEFAULT_WIN
     """Segments whose bbox meets the rectangle (envelope test only)."""
     return S.filter_window_envelope(_t(spark, root, "segments"), window).select(
         "id", "version", "bbox", "geometry", "member", "member_row")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over tables registered under their own names, stating what the
+# jobs above return; the test suite runs it in an independent engine.
+
+DUPLICATE_ROW_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows,
+           (SELECT count(*) FROM (SELECT DISTINCT member, member_row FROM {t})) AS distinct_rows,
+           count(DISTINCT id) AS distinct_ids,
+           (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT id, member, member_row FROM {t})
+                                  GROUP BY id HAVING count(*) >= 2)) AS restated_ids
+        FROM {t}"""
+    for t in FEATURE_TABLES
+)
+
+LATEST_FEATURE_VERSIONS_SQL = """
+SELECT id, updatetime, version, confidence, member, member_row FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC, member DESC, member_row DESC) AS rn
+  FROM places) WHERE rn = 1
+"""
+
+CONNECTOR_DEGREE_SQL = """
+WITH pairs AS (SELECT DISTINCT id AS segment_id, unnest(connectors) AS connector_id FROM segments)
+SELECT connector_id, count(*) AS degree,
+       connector_id IN (SELECT id FROM connectors WHERE id IS NOT NULL) AS known
+FROM pairs WHERE connector_id IS NOT NULL GROUP BY connector_id
+"""
+
+DANGLING_CONNECTOR_REFS_SQL = """
+SELECT DISTINCT segment_id, connector_id FROM
+  (SELECT id AS segment_id, unnest(connectors) AS connector_id FROM segments)
+WHERE connector_id IS NOT NULL AND connector_id NOT IN (SELECT id FROM connectors WHERE id IS NOT NULL)
+"""
+
+PLACE_CATEGORY_COUNTS_SQL = """
+SELECT categories.main AS category, count(*) AS n,
+       avg(CASE WHEN isnan(confidence) THEN NULL ELSE confidence END) AS mean_confidence
+FROM places GROUP BY 1
+"""
+
+PLACES_IN_ADMIN_BOXES_SQL = """
+SELECT p.id AS place_id, p.member, p.member_row, a.id AS admin_id, a.adminlevel, a.subtype
+FROM places p JOIN admins a
+  ON a.bbox.minx <= p.bbox.minx AND p.bbox.minx <= a.bbox.maxx
+ AND a.bbox.miny <= p.bbox.miny AND p.bbox.miny <= a.bbox.maxy
+WHERE p.bbox IS NOT NULL AND a.bbox IS NOT NULL
+"""
+
+BUILDING_GRID_DENSITY_SQL = """
+SELECT CAST(floor((bbox.minx + bbox.maxx) / 2 / 0.01) AS BIGINT) AS cell_x,
+       CAST(floor((bbox.miny + bbox.maxy) / 2 / 0.01) AS BIGINT) AS cell_y,
+       count(*) AS n, sum(height) AS total_height
+FROM buildings WHERE bbox IS NOT NULL GROUP BY 1, 2
+"""
+
+LAYER_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS n,
+           min(CASE WHEN isnan(bbox.minx) THEN NULL ELSE bbox.minx END) AS minx,
+           max(CASE WHEN isnan(bbox.maxx) THEN NULL ELSE bbox.maxx END) AS maxx,
+           min(CASE WHEN isnan(bbox.miny) THEN NULL ELSE bbox.miny END) AS miny,
+           max(CASE WHEN isnan(bbox.maxy) THEN NULL ELSE bbox.maxy END) AS maxy
+        FROM {t}"""
+    for t in FEATURE_TABLES
+)
+
+EXTRACT_WINDOW_ENVELOPE_SQL = """
+SELECT id, version, bbox, geometry, member, member_row FROM segments
+WHERE bbox IS NOT NULL AND bbox.minx <= 114.48085 AND bbox.maxx >= 114.30252
+  AND bbox.miny <= 30.60909 AND bbox.maxy >= 30.46633
+"""
+
+EXPORT_HEX_WKB_SQL = "SELECT id, member, member_row, hex(geometry) AS xgeom FROM places"
+
+PREVIEW_SQL = "SELECT id, version, member, member_row FROM places ORDER BY id, member, member_row LIMIT 50"
+
+FEATURE_VIEW_SQL = "SELECT country, count(*) AS n FROM addresses GROUP BY country"
+
+_TYPE_CODE = """CASE WHEN geometry IS NULL THEN NULL
+  WHEN octet_length(geometry) < 5 OR substr(hex(geometry), 1, 2) NOT IN ('00', '01') THEN -1
+  WHEN substr(hex(geometry), 1, 2) = '01' THEN CAST('0x' || substr(hex(geometry), 9, 2) || substr(hex(geometry), 7, 2)
+       || substr(hex(geometry), 5, 2) || substr(hex(geometry), 3, 2) AS BIGINT)
+  ELSE CAST('0x' || substr(hex(geometry), 3, 8) AS BIGINT) END"""
+
+_TYPE_NAME = f"""CASE ({_TYPE_CODE}) WHEN 1 THEN 'POINT' WHEN 2 THEN 'LINESTRING' WHEN 3 THEN 'POLYGON'
+  WHEN 4 THEN 'MULTIPOINT' WHEN 5 THEN 'MULTILINESTRING' WHEN 6 THEN 'MULTIPOLYGON'
+  WHEN 7 THEN 'GEOMETRYCOLLECTION' ELSE (CASE WHEN geometry IS NULL THEN NULL ELSE 'UNKNOWN' END) END"""
+
+GEOMETRY_TYPE_COUNTS_SQL = f"SELECT {_TYPE_NAME} AS geometry_type, count(*) AS n FROM buildings GROUP BY 1"
+
+GEOMETRY_TYPE_VIOLATIONS_SQL = f"""
+SELECT id, member, member_row, geometry_type FROM
+  (SELECT id, member, member_row, geometry, {_TYPE_NAME} AS geometry_type FROM connectors)
+WHERE geometry IS NOT NULL AND geometry_type <> 'POINT'
+"""
+
+PROMOTE_TO_MULTI_SQL = f"""
+SELECT id, member, member_row,
+  CASE WHEN ({_TYPE_CODE}) = 3 THEN
+    (CASE WHEN substr(hex(geometry), 1, 2) = '01' THEN '\\x01\\x06\\x00\\x00\\x00\\x01\\x00\\x00\\x00'::BLOB
+          ELSE '\\x00\\x00\\x00\\x00\\x06\\x00\\x00\\x00\\x01'::BLOB END) || geometry
+  ELSE geometry END AS geom
+FROM buildings
+"""

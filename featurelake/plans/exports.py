@@ -140,3 +140,19 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 def feature_ids(spark: SparkSession, root: str) -> DataFrame:
     seg = _t(spark, root, "segments").select("id", "member", "member_row")
     return TB.feature_ids(seg).select("index", "id", "member", "member_row")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over tables registered under their own names, stating what the
+# jobs above return; the test suite runs it in an independent engine.
+
+MATERIALIZE_TABLE_SQL = """
+SELECT id, number, unit, street, postcode, postal_city, geometry FROM addresses
+WHERE country = 'US' AND geometry IS NOT NULL
+"""
+
+FEATURE_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY member, member_row) - 1 AS index, id, member, member_row FROM segments
+"""
+
+WRITE_PARQUET_EXPORT_SQL = "SELECT id, member, member_row FROM addresses"
