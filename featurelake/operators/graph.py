@@ -35,6 +35,19 @@ def _normalize(edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge joins a centre to a leaf and each leaf has one centre.
+
+    Then every component is a star around its least node (edges are stored
+    with ``a < b``). One aggregation over the edges, no full comparison.
+    """
+    roles = e.select(F.col("a").alias("node"), F.lit(0).alias("leaf")).unionByName(
+        e.select(F.col("b").alias("node"), F.lit(1).alias("leaf")))
+    per_node = roles.groupBy("node").agg(F.sum("leaf").alias("leaf_edges"), F.min("leaf").alias("min_role"))
+    bad = per_node.where((F.col("leaf_edges") > 1) | ((F.col("leaf_edges") >= 1) & (F.col("min_role") == 0)))
+    return bad.isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of an undirected graph with the least node of its component.
 
@@ -42,11 +55,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     small-star rounds (Kiveris et al., "Connected Components in MapReduce and
     Beyond", SoCC 2014) shrink every component to a star around its least
     node in O(log^2 n) rounds. Each round is a few aggregations and joins;
-    the edge set is checkpointed every round so lineage stays short. Returns
+    the edge set is checkpointed every round so lineage stays short, and one
+    aggregation checks whether every component is already a star. Returns
     ``node, component`` for nodes that appear in an edge.
     """
     e = cut_lineage(_normalize(edges))
     for _ in range(max_rounds):
+        if _is_star_forest(e):
+            break
         both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
             e.select(F.col("b").alias("x"), F.col("a").alias("y")))
         # Large star: every larger neighbour of x links to the least node around x.
@@ -58,14 +74,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         small = large.select(F.col("b").alias("x"), F.col("a").alias("y")).join(mins2, "x").select(
             F.col("y").alias("a"), F.col("m").alias("b")).unionByName(
             mins2.select(F.col("x").alias("a"), F.col("m").alias("b")))
-        nxt = cut_lineage(_normalize(small))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
-            break
-        e = nxt
-    both = e.select(F.col("a").alias("node"), F.col("a").alias("c")).unionByName(
-        e.select(F.col("b").alias("node"), F.col("a").alias("c")))
-    return both.groupBy("node").agg(F.min("c").alias("component"))
+        e = cut_lineage(_normalize(small))
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return e.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
+        e.select(F.col("a").alias("node"), F.col("a").alias("component"))).distinct()
 
 
 def road_graph_components(segments: DataFrame) -> DataFrame:
