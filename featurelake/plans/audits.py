@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelake.functions import geometry as G
 from featurelake.functions import wkb
 from featurelake.operators import dedup as D
 from featurelake.operators import encode as E
@@ -350,3 +351,37 @@ SELECT id, member, member_row,
   ELSE geometry END AS geom
 FROM buildings
 """
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def extract_window_buildings(spark: SparkSession, root: str, window=S.DEFAULT_WINDOW) -> DataFrame:
+    """Buildings whose polygon shares a point with the rectangle (a window inside a
+    building counts; a window inside a courtyard hole does not)."""
+    return S.filter_window(_t(spark, root, "buildings"), window).select("id", "member", "member_row", "geometry")
+
+
+def segment_network_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per connected road network: segments, summed planar length and extent of their bboxes."""
+    segments = _t(spark, root, "segments")
+    components = GR.road_graph_components(segments).select("segment_id", "component")
+    per_segment = segments.groupBy(F.col("id").alias("segment_id")).agg(
+        F.max(G.line_length("geometry")).alias("_len"),
+        F.min(F.col("bbox")["minx"]).alias("_minx"), F.max(F.col("bbox")["maxx"]).alias("_maxx"),
+        F.min(F.col("bbox")["miny"]).alias("_miny"), F.max(F.col("bbox")["maxy"]).alias("_maxy"))
+    return components.join(per_segment, "segment_id").groupBy("component").agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("_len").alias("total_length"),
+        F.min("_minx").alias("minx"), F.max("_maxx").alias("maxx"),
+        F.min("_miny").alias("miny"), F.max("_maxy").alias("maxy"))
+
+
+def places_per_admin(spark: SparkSession, root: str) -> DataFrame:
+    """Place rows inside each admin area's bbox, per admin id, level and subtype."""
+    pairs = places_in_admin_boxes(spark, root)
+    return pairs.groupBy("admin_id", "adminlevel", "subtype").agg(F.count(F.lit(1)).alias("places"))
+
+PLACES_PER_ADMIN_SQL = f"""
+SELECT admin_id, adminlevel, subtype, count(*) AS places FROM ({PLACES_IN_ADMIN_BOXES_SQL})
+GROUP BY 1, 2, 3
+"""
