@@ -24,7 +24,7 @@ from featurelake.plans.convert import flat_features
 from featurelake.plans.themes import THEMES
 
 
-def arriving_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def arriving_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
     """A stream of rows from Parquet files as they appear under ``path``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
