@@ -7,8 +7,9 @@ checkpoint neither loses nor repeats a row:
 
 * file sinks (conversion, address extract) commit each micro-batch through
   the sink's own metadata log;
-* keyed sinks (latest places, window counts) upsert each micro-batch, and an
-  upsert of a replayed batch changes nothing.
+* keyed sinks upsert each micro-batch idempotently: latest places append to a
+  merge-on-read change log partitioned by batch, window counts merge into a
+  small table keyed by subtype.
 """
 
 from __future__ import annotations
@@ -72,12 +73,18 @@ def stream_extract_addresses(spark: SparkSession, landing: str, schema: T.Struct
 
 def stream_latest_places(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                          until_idle: bool = True):
-    """Current row per place id, upserted into a keyed table as restated rows arrive (late ones too)."""
+    """Current row per place id as restated rows arrive, late ones included.
+
+    Each micro-batch appends its winning rows to a merge-on-read change log
+    keyed by id (a replayed batch replaces its own partition), so a batch
+    costs O(batch); :func:`featurelake.operators.dedup.read_current` gives
+    the current table and ``compact_changes`` folds the log when wanted.
+    """
     rows = arriving_files(spark, landing, schema).select(
         "id", "version", "updatetime", "confidence", "member", "member_row")
 
-    def upsert(batch: DataFrame, _epoch: int):
-        D.upsert_keyed(batch, out)
+    def upsert(batch: DataFrame, epoch: int):
+        D.append_changes(batch, out, epoch)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, until_idle)
