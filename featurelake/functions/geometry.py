@@ -1,9 +1,9 @@
 """Arrow-batched geometry functions for shapes that need a WKB reader.
 
-Each function is a pandas UDF: executors receive Arrow batches of WKB bytes
-and return one value per row. NULL geometry gives NULL; malformed bytes give
-NULL (or ``False`` / invalid) and never fail the job. Points have native
-fast paths in :mod:`featurelake.functions.wkb`.
+Points are decoded in the JVM (:mod:`featurelake.functions.wkb`); other
+shapes go to pandas UDFs that receive Arrow batches of WKB bytes and
+return one value per row. NULL geometry gives NULL; malformed bytes give NULL
+(or ``False`` / invalid) and never fail the job.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from featurelake.functions import _shapes
+from featurelake.functions import _shapes, wkb
 
 ENVELOPE_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("minx", "maxx", "miny", "maxy")])
 
@@ -73,14 +73,28 @@ def _intersects_udf(geoms: pd.Series, xmin: pd.Series, ymin: pd.Series, xmax: pd
     return pd.Series(out, dtype="bool")
 
 
+def _rest(g: Column) -> Column:
+    """The geometry for rows that need the Python reader, NULL for 2-D Points.
+
+    Python UDFs see every row of their input, so rows handled in the JVM are
+    passed as NULL and cost the Python worker next to nothing.
+    """
+    return F.when(~wkb.is_point_wkb(g), g)
+
+
 def to_wkt(geom) -> Column:
     """OGC WKT of the stored geometry, either byte order; NULL for NULL or malformed."""
-    return _wkt_udf(_col(geom))
+    g = _col(geom)
+    return F.when(wkb.is_point_wkb(g), wkb.point_wkt(g)).otherwise(_wkt_udf(_rest(g)))
 
 
 def envelope(geom) -> Column:
     """Struct of least and greatest x and y over the coordinates; NULL when empty or malformed."""
-    return _envelope_udf(_col(geom))
+    g = _col(geom)
+    x, y = wkb.point_x(g), wkb.point_y(g)
+    point_env = F.when(~F.isnan(x) & ~F.isnan(y), F.struct(x.alias("minx"), x.alias("maxx"), y.alias("miny"),
+                                                           y.alias("maxy")))
+    return F.when(wkb.is_point_wkb(g), point_env).otherwise(_envelope_udf(_rest(g)))
 
 
 def is_valid(geom) -> Column:
@@ -90,9 +104,19 @@ def is_valid(geom) -> Column:
 
 def line_length(geom) -> Column:
     """Planar length of a readable LineString in coordinate units; NULL for other shapes."""
-    return _length_udf(_col(geom))
+    g = _col(geom)
+    return _length_udf(F.when(wkb.type_code(g) == 2, g))
 
 
 def intersects_window(geom, xmin: float, ymin: float, xmax: float, ymax: float) -> Column:
-    """Whether the geometry shares a point with the closed rectangle; NULL or malformed is False."""
-    return _intersects_udf(_col(geom), F.lit(float(xmin)), F.lit(float(ymin)), F.lit(float(xmax)), F.lit(float(ymax)))
+    """Whether the geometry shares a point with the closed rectangle; NULL or malformed is False.
+
+    Points are tested in the JVM; other shapes go through the Arrow-batched reader.
+    """
+    g = _col(geom)
+    x, y = wkb.point_x(g), wkb.point_y(g)
+    point_hit = (x >= xmin) & (x <= xmax) & (y >= ymin) & (y <= ymax)
+    other = _intersects_udf(_rest(g), F.lit(float(xmin)), F.lit(float(ymin)), F.lit(float(xmax)),
+                            F.lit(float(ymax)))
+    return (F.when(wkb.is_point_wkb(g), F.coalesce(point_hit, F.lit(False)))
+            .otherwise(F.coalesce(other, F.lit(False))))

@@ -2,8 +2,11 @@
 
 These read the WKB header (byte order and type code), promote Polygons to
 one-part MultiPolygons, render hex, and decode the two doubles of a Point,
-all with built-in functions so they stay inside whole-stage codegen.
-General shapes (lines, polygons) are handled by :mod:`featurelake.functions.geometry`.
+all with built-in functions so the work stays in the JVM. Lines, polygons
+and collections go to :mod:`featurelake.functions.geometry`: Spark has no
+bytes-to-double function, and decoding long coordinate lists through hex
+text in higher-order functions measured several times slower than the
+Arrow-batched reader.
 """
 
 from __future__ import annotations
@@ -98,11 +101,24 @@ def _bits_to_double(bits: Column) -> Column:
     )
 
 
+def _byteswap64(v: Column) -> Column:
+    out = F.lit(0).cast("bigint")
+    for k in range(8):
+        out = out.bitwiseOR(F.shiftleft(F.shiftright(v, 8 * k).bitwiseAND(F.lit(0xFF)), 56 - 8 * k))
+    return out
+
+
+def _double_at(g: Column, pos, little: Column) -> Column:
+    """The double at 1-based byte ``pos`` (an int or a column); ``little`` picks the byte order."""
+    width = F.lit(8)
+    raw = F.conv(F.hex(F.substring(g, pos if isinstance(pos, Column) else F.lit(pos), width)), 16, -10).cast("bigint")
+    return _bits_to_double(F.when(little, _byteswap64(raw)).otherwise(raw))
+
+
 def double_at(geom, pos: int) -> Column:
     """The double stored at 1-based byte ``pos`` in the geometry's byte order."""
     g = _col(geom)
-    bits = F.conv(_ordered_hex(g, pos, 8), 16, -10).cast("bigint")
-    return _bits_to_double(bits)
+    return _double_at(g, pos, byte_order(g) == 1)
 
 
 def is_point_wkb(geom) -> Column:

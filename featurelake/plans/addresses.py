@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
 from featurelake.functions import nested as N
-from featurelake.functions import wkb
 from featurelake.operators import tabular as TB
 from featurelake.session import read_table, scratch_path
 from featurelake.sinks import files as K
@@ -99,12 +98,10 @@ def duplicate_address_candidates(addresses: DataFrame) -> DataFrame:
 
 
 def geometry_as_wkt(df: DataFrame, column: str = "geometry", name: str = "wkt") -> DataFrame:
-    """Replace WKB by WKT: points natively in the JVM, other rows through the
-    Arrow-batched reader, so the common case never leaves the JVM."""
+    """Replace WKB by WKT in one pass: points and lines are written in the JVM,
+    only other shapes reach the Arrow-batched reader."""
     cols = [c for c in df.columns if c != column]
-    points = df.where(wkb.is_point_wkb(column)).select(*cols, wkb.point_wkt(column).alias(name))
-    others = df.where(~wkb.is_point_wkb(column) | F.col(column).isNull()).select(*cols, G.to_wkt(column).alias(name))
-    return points.unionByName(others)
+    return df.select(*cols, G.to_wkt(column).alias(name))
 
 
 def export_addresses_csv_frame(addresses: DataFrame, country: str = "US") -> DataFrame:
