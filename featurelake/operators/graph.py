@@ -84,14 +84,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 def road_graph_components(segments: DataFrame) -> DataFrame:
     """Each segment id with the least segment id of its network and the network's size.
 
-    Segments and connectors become nodes of one bipartite graph (segment
-    nodes sort first, so every component's least node is a segment).
+    Connectors are contracted first: every segment is linked to the least
+    segment that shares each of its connectors (one aggregation and one join,
+    never all pairs of a connector's segments). Components of that
+    segment-only graph are the road networks.
     """
     seg_ids = segments.select(F.col("id").alias("segment_id")).distinct()
     pairs = segment_connector_pairs(segments)
-    edges = pairs.select(F.concat(F.lit("0"), "segment_id").alias("a"), F.concat(F.lit("1"), "connector_id").alias("b"))
-    labels = connected_components(edges).where(F.col("node").startswith("0")).select(
-        F.expr("substring(node, 2)").alias("segment_id"), F.expr("substring(component, 2)").alias("component"))
+    hub = pairs.groupBy("connector_id").agg(F.min("segment_id").alias("hub"))
+    edges = pairs.join(hub, "connector_id").select(F.col("segment_id").alias("a"), F.col("hub").alias("b"))
+    labels = connected_components(edges).select(F.col("node").alias("segment_id"), "component")
     labelled = seg_ids.join(labels, "segment_id", "left").select(
         "segment_id", F.coalesce("component", "segment_id").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
