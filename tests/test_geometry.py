@@ -204,3 +204,66 @@ def test_bbox_derivation(spark, data_dir):
     joined = derived.join(stored, ["member", "member_row"]).where(F.col("minx").isNotNull() & F.col("sminx").isNotNull())
     assert joined.where(F.abs(F.col("minx") - F.col("sminx")) > 1e-7).count() == AU.bbox_geometry_mismatch(
         spark, root).where(F.col("reason") == "differs").count()
+
+
+def _plain_polygons(b):
+    """Rings of a well-formed 2-D WKB Polygon or MultiPolygon as lists of polygons, else None."""
+    if b is None or len(b) < 9 or b[0] not in (0, 1):
+        return None
+
+    def poly(off):
+        e = "<" if b[off] == 1 else ">"
+        code, nrings = struct.unpack_from(e + "II", b, off + 1)
+        if code != 3:
+            raise ValueError
+        off += 9
+        rings = []
+        for _ in range(nrings):
+            (n,) = struct.unpack_from(e + "I", b, off)
+            off += 4
+            rings.append([struct.unpack_from(e + "dd", b, off + 16 * i) for i in range(n)])
+            off += 16 * n
+        return rings, off
+
+    try:
+        e = "<" if b[0] == 1 else ">"
+        (code,) = struct.unpack_from(e + "I", b, 1)
+        if code == 3:
+            rings, end = poly(0)
+            return [rings] if end == len(b) else None
+        if code == 6:
+            (n,) = struct.unpack_from(e + "I", b, 5)
+            off, out = 9, []
+            for _ in range(n):
+                rings, off = poly(off)
+                out.append(rings)
+            return out if off == len(b) else None
+    except (ValueError, struct.error):
+        return None
+    return None
+
+
+def _inside_rings(px, py, rings):
+    crossings = 0
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+            if (y1 > py) != (y2 > py) and px < x1 + (py - y1) * (x2 - x1) / (y2 - y1):
+                crossings += 1
+    return crossings % 2 == 1
+
+
+def test_window_buildings_match_brute_force(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    rect = S.DEFAULT_WINDOW
+    cx, cy = (rect[0] + rect[2]) / 2, (rect[1] + rect[3]) / 2
+    table = pq.read_table(os.path.join(root, "buildings.parquet"), columns=["member", "member_row", "geometry"])
+    want = []
+    for r in table.to_pylist():
+        polys = _plain_polygons(r["geometry"])
+        if not polys:
+            continue
+        if any(_brute_line_hits(ring, rect) for rings in polys for ring in rings) or \
+                any(_inside_rings(cx, cy, rings) for rings in polys):
+            want.append((r["member"], r["member_row"]))
+    got = [(r["member"], r["member_row"]) for r in AU.extract_window_buildings(spark, root).collect()]
+    assert sorted(got) == sorted(want)
