@@ -212,3 +212,23 @@ def test_addresses_csv_has_wkt(spark, data_dir, scratch):
     located = A.extract_addresses(spark.read.parquet(os.path.join(root, "addresses.parquet")), "located").count()
     assert len(back) == located
     assert all(r["wkt"] is None or r["wkt"].startswith("POINT") for r in back)
+
+
+def test_scan_adds_source_positions(spark, data_dir, scratch):
+    from featurelake.sources import catalog as C
+
+    src = os.path.join(data_dir, "sf0.001", "segments.parquet")
+    raw = spark.read.parquet(src).drop("member", "member_row")
+    path = os.path.join(scratch, "raw")
+    raw.coalesce(1).write.parquet(path)
+    scanned = C.scan_features(spark, path, with_position=True)
+    rows = scanned.select("member", "member_row").collect()
+    assert sorted(r["member_row"] for r in rows) == list(range(len(rows)))
+    assert all(r["member"].endswith(".parquet") and not r["member"].startswith("file:") for r in rows)
+
+
+def test_command_line_lists_jobs():
+    from featurelake.__main__ import jobs
+
+    names = jobs()
+    assert {"convert_places", "extract_addresses_located", "extract_window_segments", "pending_members"} <= set(names)
