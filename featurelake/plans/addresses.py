@@ -165,7 +165,7 @@ def address_depth_counts_job(spark: SparkSession, root: str, country: str = "US"
     return address_depth_counts(read_table(spark, root, "addresses"), country)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Plain SQL over tables registered under their own names, stating what the
 # jobs above return; the test suite runs it in an independent engine.
 

@@ -249,7 +249,7 @@ def extract_window_envelope(spark: SparkSession, root: str, window=S.DEFAULT_WIN
         "id", "version", "bbox", "geometry", "member", "member_row")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Plain SQL over tables registered under their own names, stating what the
 # jobs above return; the test suite runs it in an independent engine.
 

@@ -142,7 +142,7 @@ def feature_ids(spark: SparkSession, root: str) -> DataFrame:
     return TB.feature_ids(seg).select("index", "id", "member", "member_row")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Plain SQL over tables registered under their own names, stating what the
 # jobs above return; the test suite runs it in an independent engine.
 
