@@ -1,18 +1,22 @@
 """Arrow-batched geometry functions for shapes that need a WKB reader.
 
-Points are decoded in the JVM (:mod:`featurelake.functions.wkb`); other
-shapes go to pandas UDFs that receive Arrow batches of WKB bytes and
-return one value per row. NULL geometry gives NULL; malformed bytes give NULL
+Window tests, envelopes and lengths are Arrow UDFs: each task receives an
+Arrow batch of WKB bytes and decodes all of its Points and LineStrings at once
+with numpy from the batch buffers, reading only other shapes row by row. WKT
+keeps a native path for Points (:mod:`featurelake.functions.wkb`); validity is
+read row by row. NULL geometry gives NULL; malformed bytes give NULL
 (or ``False`` / invalid) and never fail the job.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from featurelake.functions import _shapes, wkb
 
@@ -32,14 +36,12 @@ def _wkt_udf(geoms: pd.Series) -> pd.Series:
     return geoms.map(one)
 
 
-@pandas_udf(ENVELOPE_TYPE)
-def _envelope_udf(geoms: pd.Series) -> pd.DataFrame:
-    def one(b):
-        g = _shapes.try_parse(b)
-        return _shapes.envelope(g) if g else None
-
-    rows = [one(b) or (None, None, None, None) for b in geoms]
-    return pd.DataFrame(rows, columns=["minx", "maxx", "miny", "maxy"], dtype="float64")
+@arrow_udf(ENVELOPE_TYPE)
+def _envelope_udf(geoms: pa.Array) -> pa.Array:
+    env = _shapes.batch_envelope(geoms)
+    missing = np.isnan(env[:, 0])
+    fields = [pa.array(env[:, i], type=pa.float64()) for i in range(4)]
+    return pa.StructArray.from_arrays(fields, names=["minx", "maxx", "miny", "maxy"], mask=pa.array(missing))
 
 
 @pandas_udf(T.BooleanType())
@@ -53,24 +55,18 @@ def _valid_udf(geoms: pd.Series) -> pd.Series:
     return geoms.map(one).astype("object")
 
 
-@pandas_udf(T.DoubleType())
-def _length_udf(geoms: pd.Series) -> pd.Series:
-    def one(b):
-        g = _shapes.try_parse(b)
-        if not g or g[0] != 2:
-            return None
-        return _shapes.line_length(g[1])
-
-    return geoms.map(one).astype("float64")
+@arrow_udf(T.DoubleType())
+def _length_udf(geoms: pa.Array) -> pa.Array:
+    lengths = _shapes.batch_line_length(geoms)
+    return pa.array(lengths, type=pa.float64(), mask=np.isnan(lengths))
 
 
-@pandas_udf(T.BooleanType())
-def _intersects_udf(geoms: pd.Series, xmin: pd.Series, ymin: pd.Series, xmax: pd.Series, ymax: pd.Series) -> pd.Series:
-    out = []
-    for b, a, c, d, e in zip(geoms, xmin, ymin, xmax, ymax):
-        g = _shapes.try_parse(b)
-        out.append(bool(g) and _shapes.intersects_rect(g, (a, c, d, e)))
-    return pd.Series(out, dtype="bool")
+@arrow_udf(T.BooleanType())
+def _intersects_udf(geoms: pa.Array, xmin: pa.Array, ymin: pa.Array, xmax: pa.Array, ymax: pa.Array) -> pa.Array:
+    if len(geoms) == 0:
+        return pa.array([], type=pa.bool_())
+    rect = (xmin[0].as_py(), ymin[0].as_py(), xmax[0].as_py(), ymax[0].as_py())
+    return pa.array(_shapes.batch_intersects(geoms, rect), type=pa.bool_())
 
 
 def _rest(g: Column) -> Column:
@@ -89,12 +85,12 @@ def to_wkt(geom) -> Column:
 
 
 def envelope(geom) -> Column:
-    """Struct of least and greatest x and y over the coordinates; NULL when empty or malformed."""
-    g = _col(geom)
-    x, y = wkb.point_x(g), wkb.point_y(g)
-    point_env = F.when(~F.isnan(x) & ~F.isnan(y), F.struct(x.alias("minx"), x.alias("maxx"), y.alias("miny"),
-                                                           y.alias("maxy")))
-    return F.when(wkb.is_point_wkb(g), point_env).otherwise(_envelope_udf(_rest(g)))
+    """Struct of least and greatest x and y over the coordinates; NULL when empty or malformed.
+
+    Points and LineStrings of each Arrow batch are decoded together with numpy;
+    other shapes are read row by row.
+    """
+    return _envelope_udf(_col(geom))
 
 
 def is_valid(geom) -> Column:
@@ -104,19 +100,14 @@ def is_valid(geom) -> Column:
 
 def line_length(geom) -> Column:
     """Planar length of a readable LineString in coordinate units; NULL for other shapes."""
-    g = _col(geom)
-    return _length_udf(F.when(wkb.type_code(g) == 2, g))
+    return _length_udf(_col(geom))
 
 
 def intersects_window(geom, xmin: float, ymin: float, xmax: float, ymax: float) -> Column:
     """Whether the geometry shares a point with the closed rectangle; NULL or malformed is False.
 
-    Points are tested in the JVM; other shapes go through the Arrow-batched reader.
+    Points and LineStrings of each Arrow batch are decoded and tested together
+    with numpy; other shapes are read row by row.
     """
-    g = _col(geom)
-    x, y = wkb.point_x(g), wkb.point_y(g)
-    point_hit = (x >= xmin) & (x <= xmax) & (y >= ymin) & (y <= ymax)
-    other = _intersects_udf(_rest(g), F.lit(float(xmin)), F.lit(float(ymin)), F.lit(float(xmax)),
-                            F.lit(float(ymax)))
-    return (F.when(wkb.is_point_wkb(g), F.coalesce(point_hit, F.lit(False)))
-            .otherwise(F.coalesce(other, F.lit(False))))
+    return _intersects_udf(_col(geom), F.lit(float(xmin)), F.lit(float(ymin)), F.lit(float(xmax)),
+                           F.lit(float(ymax)))
