@@ -385,3 +385,68 @@ PLACES_PER_ADMIN_SQL = f"""
 SELECT admin_id, adminlevel, subtype, count(*) AS places FROM ({PLACES_IN_ADMIN_BOXES_SQL})
 GROUP BY 1, 2, 3
 """
+
+
+def admin_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Each admin area with the admin areas whose bbox wholly contains its own.
+
+    Only the current row of each id counts (restated areas are merged first).
+    An enclosing area must have a smaller admin level (a larger unit: country 1,
+    region 2, ...). The parent is the enclosing area of the greatest such level,
+    then the smallest bbox area, then the smallest id; areas with none are roots
+    (NULL parent, ``n_enclosing`` 0). Areas without a level or a finite bbox are
+    left out.
+
+    Box-in-box containment is a point-in-box join of the child's lower-left
+    corner through the multi-level grid, followed by the check of the upper-right
+    corner, so no pair of areas is formed unless the corner already falls inside.
+    """
+    admins = D.latest_versions(_t(spark, root, "admins").select(
+        "id", "version", "member", "member_row", "adminlevel", "subtype", "bbox"))
+    areas = admins.where(F.col("adminlevel").isNotNull() & F.col("bbox").isNotNull()).select(
+        F.col("id").alias("admin_id"), "adminlevel", "subtype",
+        *[F.col("bbox")[f].alias(f) for f in ("minx", "maxx", "miny", "maxy")])
+    areas = areas.where(RJ._finite("minx", "maxx", "miny", "maxy")
+                        & (F.col("minx") <= F.col("maxx")) & (F.col("miny") <= F.col("maxy")))
+    children = areas.select("admin_id", "adminlevel", F.col("minx").alias("x"), F.col("miny").alias("y"),
+                            F.col("maxx").alias("cmaxx"), F.col("maxy").alias("cmaxy"))
+    parents = areas.select(F.col("admin_id").alias("parent_id"), F.col("adminlevel").alias("parent_level"),
+                           F.col("subtype").alias("parent_subtype"), "minx", "maxx", "miny", "maxy")
+    pairs = RJ.points_in_boxes(children, parents).where(
+        (F.col("cmaxx") <= F.col("maxx")) & (F.col("cmaxy") <= F.col("maxy"))
+        & (F.col("parent_level") < F.col("adminlevel")) & (F.col("parent_id") != F.col("admin_id")))
+    area = (F.col("maxx") - F.col("minx")) * (F.col("maxy") - F.col("miny"))
+    nearest = pairs.groupBy("admin_id").agg(
+        F.min_by(F.struct("parent_id", "parent_level", "parent_subtype"),
+                 F.struct(-F.col("parent_level"), area, F.col("parent_id"))).alias("_p"),
+        F.count(F.lit(1)).alias("n_enclosing"))
+    return areas.join(nearest, "admin_id", "left").select(
+        "admin_id", "adminlevel", "subtype", F.col("_p.parent_id").alias("parent_id"),
+        F.col("_p.parent_level").alias("parent_level"), F.col("_p.parent_subtype").alias("parent_subtype"),
+        F.coalesce("n_enclosing", F.lit(0)).cast("bigint").alias("n_enclosing"))
+
+
+ADMIN_HIERARCHY_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC, member DESC, member_row DESC) AS rn
+    FROM admins) WHERE rn = 1),
+areas AS (
+  SELECT id AS admin_id, adminlevel, subtype, bbox.minx AS minx, bbox.maxx AS maxx,
+         bbox.miny AS miny, bbox.maxy AS maxy
+  FROM cur
+  WHERE adminlevel IS NOT NULL AND bbox IS NOT NULL
+    AND isfinite(bbox.minx) AND isfinite(bbox.maxx) AND isfinite(bbox.miny) AND isfinite(bbox.maxy)
+    AND bbox.minx <= bbox.maxx AND bbox.miny <= bbox.maxy),
+pairs AS (
+  SELECT c.admin_id, p.admin_id AS parent_id, p.adminlevel AS parent_level, p.subtype AS parent_subtype,
+         row_number() OVER (PARTITION BY c.admin_id
+                            ORDER BY p.adminlevel DESC, (p.maxx - p.minx) * (p.maxy - p.miny), p.admin_id) AS rn,
+         count(*) OVER (PARTITION BY c.admin_id) AS n_enclosing
+  FROM areas c JOIN areas p
+    ON p.minx <= c.minx AND c.maxx <= p.maxx AND p.miny <= c.miny AND c.maxy <= p.maxy
+   AND p.adminlevel < c.adminlevel AND p.admin_id <> c.admin_id)
+SELECT a.admin_id, a.adminlevel, a.subtype, q.parent_id, q.parent_level, q.parent_subtype,
+       CAST(coalesce(q.n_enclosing, 0) AS BIGINT) AS n_enclosing
+FROM areas a LEFT JOIN (SELECT * FROM pairs WHERE rn = 1) q ON a.admin_id = q.admin_id
+"""
