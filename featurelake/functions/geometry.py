@@ -1,10 +1,9 @@
 """Arrow-batched geometry functions for shapes that need a WKB reader.
 
-Window tests, envelopes and lengths are Arrow UDFs: each task receives an
-Arrow batch of WKB bytes and decodes all of its Points and LineStrings at once
-with numpy from the batch buffers, reading only other shapes row by row. WKT
-keeps a native path for Points (:mod:`featurelake.functions.wkb`); validity is
-read row by row. NULL geometry gives NULL; malformed bytes give NULL
+WKT, point coordinates, window tests, envelopes and lengths are Arrow UDFs:
+each task receives an Arrow batch of WKB bytes and decodes all of its Points
+and LineStrings at once with numpy from the batch buffers, reading only other
+shapes row by row. Validity is read row by row. NULL geometry gives NULL; malformed bytes give NULL
 (or ``False`` / invalid) and never fail the job.
 """
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf, pandas_udf
 
-from featurelake.functions import _shapes, wkb
+from featurelake.functions import _shapes
 
 ENVELOPE_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("minx", "maxx", "miny", "maxy")])
 
@@ -27,13 +26,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@pandas_udf(T.StringType())
-def _wkt_udf(geoms: pd.Series) -> pd.Series:
-    def one(b):
-        g = _shapes.try_parse(b)
-        return _shapes.to_wkt(g) if g else None
+POINT_TYPE = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+
 
-    return geoms.map(one)
+@arrow_udf(T.StringType())
+def _wkt_udf(geoms: pa.Array) -> pa.Array:
+    return pa.array(_shapes.batch_wkt(geoms), type=pa.string())
+
+
+@arrow_udf(POINT_TYPE)
+def _point_udf(geoms: pa.Array) -> pa.Array:
+    x, y, is_point = _shapes.batch_point_xy(geoms)
+    fields = [pa.array(x, type=pa.float64()), pa.array(y, type=pa.float64())]
+    return pa.StructArray.from_arrays(fields, names=["x", "y"], mask=pa.array(~is_point))
 
 
 @arrow_udf(ENVELOPE_TYPE)
@@ -69,19 +74,21 @@ def _intersects_udf(geoms: pa.Array, xmin: pa.Array, ymin: pa.Array, xmax: pa.Ar
     return pa.array(_shapes.batch_intersects(geoms, rect), type=pa.bool_())
 
 
-def _rest(g: Column) -> Column:
-    """The geometry for rows that need the Python reader, NULL for 2-D Points.
+def to_wkt(geom) -> Column:
+    """OGC WKT of the stored geometry, either byte order; NULL for NULL or malformed.
 
-    Python UDFs see every row of their input, so rows handled in the JVM are
-    passed as NULL and cost the Python worker next to nothing.
+    Points and LineStrings of each Arrow batch are decoded together with numpy;
+    other shapes are read row by row.
     """
-    return F.when(~wkb.is_point_wkb(g), g)
+    return _wkt_udf(_col(geom))
 
 
-def to_wkt(geom) -> Column:
-    """OGC WKT of the stored geometry, either byte order; NULL for NULL or malformed."""
-    g = _col(geom)
-    return F.when(wkb.is_point_wkb(g), wkb.point_wkt(g)).otherwise(_wkt_udf(_rest(g)))
+def point_xy(geom) -> Column:
+    """Struct ``x, y`` of a 2-D Point (NaN for the empty point); NULL for NULL, other shapes or junk.
+
+    Decoded for a whole Arrow batch at once; take both fields from one call.
+    """
+    return _point_udf(_col(geom))
 
 
 def envelope(geom) -> Column:

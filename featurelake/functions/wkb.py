@@ -1,12 +1,11 @@
 """Native Spark expressions over WKB geometry bytes.
 
 These read the WKB header (byte order and type code), promote Polygons to
-one-part MultiPolygons, render hex, and decode the two doubles of a Point,
-all with built-in functions so the work stays in the JVM. Lines, polygons
-and collections go to :mod:`featurelake.functions.geometry`: Spark has no
-bytes-to-double function, and decoding long coordinate lists through hex
-text in higher-order functions measured several times slower than the
-Arrow-batched reader.
+one-part MultiPolygons and render hex, all with built-in functions so the
+work stays in the JVM. Coordinates go to :mod:`featurelake.functions.geometry`:
+Spark has no bytes-to-double function, and rebuilding doubles from hex text
+with bit arithmetic measured far slower than the Arrow-batched numpy reader,
+even for the fixed 21-byte Point.
 """
 
 from __future__ import annotations
@@ -86,62 +85,7 @@ def hex_wkb(geom) -> Column:
     return F.hex(_col(geom))
 
 
-def _bits_to_double(bits: Column) -> Column:
-    """IEEE-754 double from its 64 bits held in a signed long, exactly."""
-    exponent = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
-    mantissa = bits.bitwiseAND(F.lit(0xFFFFFFFFFFFFF)).cast("double")
-    sign = F.when(bits < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    return (
-        F.when(
-            exponent == 0x7FF,
-            F.when(mantissa == 0, sign * F.lit(float("inf"))).otherwise(F.lit(float("nan"))),
-        )
-        .when(exponent == 0, sign * mantissa * F.pow(F.lit(2.0), F.lit(-1074.0)))
-        .otherwise(sign * (F.lit(1.0) + mantissa * F.pow(F.lit(2.0), F.lit(-52.0))) * F.pow(F.lit(2.0), exponent - 1023))
-    )
-
-
-def _byteswap64(v: Column) -> Column:
-    out = F.lit(0).cast("bigint")
-    for k in range(8):
-        out = out.bitwiseOR(F.shiftleft(F.shiftright(v, 8 * k).bitwiseAND(F.lit(0xFF)), 56 - 8 * k))
-    return out
-
-
-def _double_at(g: Column, pos, little: Column) -> Column:
-    """The double at 1-based byte ``pos`` (an int or a column); ``little`` picks the byte order."""
-    width = F.lit(8)
-    raw = F.conv(F.hex(F.substring(g, pos if isinstance(pos, Column) else F.lit(pos), width)), 16, -10).cast("bigint")
-    return _bits_to_double(F.when(little, _byteswap64(raw)).otherwise(raw))
-
-
-def double_at(geom, pos: int) -> Column:
-    """The double stored at 1-based byte ``pos`` in the geometry's byte order."""
-    g = _col(geom)
-    return _double_at(g, pos, byte_order(g) == 1)
-
-
 def is_point_wkb(geom) -> Column:
     """True for a readable 2-D WKB Point: exactly 21 bytes with type 1."""
     g = _col(geom)
     return (F.length(g) == 21) & (type_code(g) == 1)
-
-
-def point_x(geom) -> Column:
-    """X of a 2-D WKB Point, NULL for anything else."""
-    g = _col(geom)
-    return F.when(is_point_wkb(g), double_at(g, 6))
-
-
-def point_y(geom) -> Column:
-    """Y of a 2-D WKB Point, NULL for anything else."""
-    g = _col(geom)
-    return F.when(is_point_wkb(g), double_at(g, 14))
-
-
-def point_wkt(geom) -> Column:
-    """WKT of a 2-D Point, ``POINT EMPTY`` for NaN coordinates, NULL otherwise."""
-    x, y = point_x(geom), point_y(geom)
-    return F.when(F.isnan(x) | F.isnan(y), F.lit("POINT EMPTY")).otherwise(
-        F.concat(F.lit("POINT ("), x.cast("string"), F.lit(" "), y.cast("string"), F.lit(")"))
-    )

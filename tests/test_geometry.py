@@ -90,16 +90,22 @@ def test_window_cases():
     assert hit(polygon([SQUARE, HOLE]), (0.5, 0.5, 1.5, 1.5))
 
 
-def test_native_point_and_header(spark):
+def test_point_coordinates_wkt_and_header(spark):
     rows = [(point(114.3, 30.5, True),), (point(-0.25, 1e-300, False),), (line([(0, 0), (1, 1)]),),
             (polygon([SQUARE], False),), (b"\x07",), (None,)]
     df = spark.createDataFrame(rows, "g binary")
-    out = df.select(wkb.point_x("g"), wkb.point_y("g"), wkb.type_name("g")).collect()
-    assert tuple(out[0]) == (114.3, 30.5, "POINT")
-    assert tuple(out[1]) == (-0.25, 1e-300, "POINT")
+    xy = G.point_xy("g")
+    out = df.select(xy["x"], xy["y"], wkb.type_name("g"), G.to_wkt("g")).collect()
+    assert tuple(out[0]) == (114.3, 30.5, "POINT", "POINT (114.3 30.5)")
+    assert tuple(out[1]) == (-0.25, 1e-300, "POINT", "POINT (-0.25 1e-300)")
     assert [r[2] for r in out[2:]] == ["LINESTRING", "POLYGON", "UNKNOWN", None]
-    wkt = df.select(wkb.point_wkt("g")).first()[0]
-    assert wkt == "POINT (114.3 30.5)"
+    assert [r[0] for r in out[2:]] == [None] * 4
+    assert out[2][3] == "LINESTRING (0 0, 1 1)" and out[4][3] is None and out[5][3] is None
+    empty = spark.createDataFrame([(point(float("nan"), 2.0),), (point(float("nan"), float("nan"), False),)],
+                                  "g binary")
+    got = empty.select(G.to_wkt("g"), G.point_xy("g")["y"]).collect()
+    assert [r[0] for r in got] == ["POINT EMPTY", "POINT EMPTY"]
+    assert got[0][1] == 2.0 and got[1][1] != got[1][1]  # the second y is NaN
 
 
 def test_promotion_is_idempotent_and_keeps_rows(spark):
