@@ -450,3 +450,41 @@ SELECT a.admin_id, a.adminlevel, a.subtype, q.parent_id, q.parent_level, q.paren
        CAST(coalesce(q.n_enclosing, 0) AS BIGINT) AS n_enclosing
 FROM areas a LEFT JOIN (SELECT * FROM pairs WHERE rn = 1) q ON a.admin_id = q.admin_id
 """
+
+
+# Restatements, unrolled contacts and names, and first name kinds, as plain SQL.
+
+RESTATED_IDS_SQL = """
+WITH s AS (
+  SELECT id, member, member_row, max(version) AS version,
+         max(CASE WHEN regexp_matches(trim(updatetime), '(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                  THEN try_cast(trim(updatetime) AS TIMESTAMPTZ)
+                  ELSE try_cast(trim(updatetime) || 'Z' AS TIMESTAMPTZ) END) AS ts
+  FROM places GROUP BY id, member, member_row),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY member DESC, member_row DESC) AS rn,
+             max(version) OVER (PARTITION BY id) AS top FROM s)
+SELECT id, count(*) AS statements, min(version) AS min_version, max(version) AS max_version,
+       count(*) FILTER (WHERE version = top) >= 2 AS top_tie,
+       coalesce(max(ts) FILTER (WHERE rn = 1) < max(ts), false) AS late
+FROM r GROUP BY id HAVING count(*) >= 2
+"""
+
+PLACE_CONTACTS_LONG_SQL = " UNION ALL ".join(
+    f"""SELECT id, member, member_row, '{kind}' AS kind, CAST(i - 1 AS INTEGER) AS position, {col}[i] AS value
+        FROM (SELECT id, member, member_row, {col}, generate_subscripts({col}, 1) AS i FROM places)"""
+    for col, kind in (("websites", "website"), ("socials", "social"), ("emails", "email"), ("phones", "phone")))
+
+PLACE_NAMES_LONG_SQL = """
+WITH k AS (
+  SELECT id, member, member_row, map_keys(names)[i] AS kind, map_values(names)[i] AS variants,
+         CAST(i - 1 AS INTEGER) AS kind_position
+  FROM (SELECT id, member, member_row, names, generate_subscripts(map_keys(names), 1) AS i FROM places))
+SELECT id, member, member_row, kind, kind_position, CAST(j - 1 AS INTEGER) AS variant_position,
+       variants[j]['value'] AS value, variants[j]['language'] AS language
+FROM (SELECT *, generate_subscripts(variants, 1) AS j FROM k)
+"""
+
+NAME_KIND_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, map_keys(names)[1] AS first_kind, count(*) AS n FROM {t}
+        WHERE map_keys(names)[1] IS NOT NULL AND map_keys(names)[1] <> 'common' GROUP BY 2"""
+    for t in ("places", "admins", "buildings"))
