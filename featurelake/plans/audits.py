@@ -488,3 +488,42 @@ NAME_KIND_AUDIT_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, map_keys(names)[1] AS first_kind, count(*) AS n FROM {t}
         WHERE map_keys(names)[1] IS NOT NULL AND map_keys(names)[1] <> 'common' GROUP BY 2"""
     for t in ("places", "admins", "buildings"))
+
+
+# NULL audit of the encoded columns, and line lengths read from an independent WKT rendering.
+
+NULL_AUDIT_SQL = """
+SELECT column_name, null_rows, total_rows FROM (
+  SELECT 'names' AS column_name,
+         count(*) FILTER (WHERE names IS NULL
+                          OR len(list_filter(map_values(names), lambda v: len(v) > 0 AND v[1] IS NOT NULL)) = 0) AS null_rows,
+         count(*) AS total_rows FROM places
+  UNION ALL
+  SELECT 'addresses', count(*) FILTER (WHERE addresses IS NULL OR len(addresses) = 0 OR addresses[1] IS NULL
+                                       OR cardinality(addresses[1]) = 0), count(*) FROM places
+  UNION ALL
+  SELECT 'sources', count(*) FILTER (WHERE sources IS NULL OR len(sources) = 0 OR sources[1] IS NULL
+                                     OR cardinality(sources[1]) = 0), count(*) FROM places)
+"""
+
+SEGMENT_LENGTH_BY_CLASS_SQL = """
+WITH lines AS (
+  SELECT subtype, json_extract_string(road, '$.class') AS road_class, rid,
+         try(st_astext(st_geomfromwkb(geometry))) AS wkt
+  FROM (SELECT *, row_number() OVER () AS rid FROM segments)),
+pts AS (
+  SELECT subtype, road_class, rid, CAST(split_part(p, ' ', 1) AS DOUBLE) AS x, CAST(split_part(p, ' ', 2) AS DOUBLE) AS y, k
+  FROM (SELECT subtype, road_class, rid,
+               unnest(string_split(trim(substr(wkt, 12), '()'), ', ')) AS p,
+               unnest(range(len(string_split(trim(substr(wkt, 12), '()'), ', ')))) AS k
+        FROM lines WHERE wkt LIKE 'LINESTRING (%')),
+seg AS (
+  SELECT subtype, road_class, rid,
+         coalesce(sqrt(power(x - lag(x) OVER w, 2) + power(y - lag(y) OVER w, 2)), 0) AS d
+  FROM pts WINDOW w AS (PARTITION BY rid ORDER BY k)),
+per_line AS (
+  SELECT subtype, road_class, rid, sum(d) AS len FROM seg GROUP BY subtype, road_class, rid
+  UNION ALL
+  SELECT subtype, road_class, rid, 0.0 FROM lines WHERE wkt = 'LINESTRING EMPTY')
+SELECT subtype, road_class, count(*) AS n, sum(len) AS total_length FROM per_line GROUP BY subtype, road_class
+"""
