@@ -527,3 +527,26 @@ per_line AS (
   SELECT subtype, road_class, rid, 0.0 FROM lines WHERE wkt = 'LINESTRING EMPTY')
 SELECT subtype, road_class, count(*) AS n, sum(len) AS total_length FROM per_line GROUP BY subtype, road_class
 """
+
+
+# Segment envelopes from every coordinate pair of an independent WKT rendering.
+
+SEGMENT_ENVELOPE_SQL = """
+WITH g AS (SELECT id, member, member_row, bbox, try(st_astext(st_geomfromwkb(geometry))) AS wkt FROM segments),
+c AS (SELECT *, list_transform(regexp_extract_all(wkt, '(-?[0-9][0-9.eE+-]*) (-?[0-9][0-9.eE+-]*)', 1),
+                               lambda v: CAST(v AS DOUBLE)) AS xs,
+                list_transform(regexp_extract_all(wkt, '(-?[0-9][0-9.eE+-]*) (-?[0-9][0-9.eE+-]*)', 2),
+                               lambda v: CAST(v AS DOUBLE)) AS ys FROM g)
+SELECT id, member, member_row, bbox, list_min(xs) AS minx, list_max(xs) AS maxx, list_min(ys) AS miny,
+       list_max(ys) AS maxy FROM c
+"""
+
+DERIVE_BBOX_SQL = f"SELECT member, member_row, minx, maxx, miny, maxy FROM ({SEGMENT_ENVELOPE_SQL})"
+
+BBOX_GEOMETRY_MISMATCH_SQL = f"""
+SELECT id, member, member_row, CASE WHEN bbox IS NULL THEN 'missing' ELSE 'differs' END AS reason
+FROM ({SEGMENT_ENVELOPE_SQL})
+WHERE minx IS NOT NULL AND (bbox IS NULL OR NOT coalesce(
+      abs(bbox.minx - minx) <= 1e-7 AND abs(bbox.maxx - maxx) <= 1e-7
+  AND abs(bbox.miny - miny) <= 1e-7 AND abs(bbox.maxy - maxy) <= 1e-7, false))
+"""
