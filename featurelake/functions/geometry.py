@@ -100,9 +100,18 @@ def envelope(geom) -> Column:
     return _envelope_udf(_col(geom))
 
 
-def is_valid(geom) -> Column:
-    """OGC planar validity; malformed bytes are invalid, NULL stays NULL."""
-    return _valid_udf(_col(geom))
+# The same check, flagged so the optimizer keeps it where it is written: a filter
+# on it stays above a preceding repartition instead of moving into the scan tasks.
+_valid_pinned_udf = _valid_udf.asNondeterministic()
+
+
+def is_valid(geom, pinned: bool = False) -> Column:
+    """OGC planar validity; malformed bytes are invalid, NULL stays NULL.
+
+    With ``pinned``, a filter on the result is not moved below an earlier
+    repartition (see :func:`featurelake.operators.spatial.spread`).
+    """
+    return (_valid_pinned_udf if pinned else _valid_udf)(_col(geom))
 
 
 def line_length(geom) -> Column:

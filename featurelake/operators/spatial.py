@@ -48,18 +48,31 @@ def geometry_type_violations(df: DataFrame, expected: str = "Point", column: str
     )
 
 
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_tasks`` tasks when the input has fewer.
+
+    Per-row geometry work in Python is bound by the number of tasks, and a
+    table stored as a few large row groups scans in a few tasks. Inputs that
+    already split into enough tasks are returned unchanged, with no shuffle.
+    The default is the session's default parallelism (the cluster's cores).
+    """
+    want = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def with_validity(df: DataFrame, column: str = "geometry", name: str = "valid") -> DataFrame:
     """Adds OGC planar validity (NULL for NULL geometry, False for malformed)."""
     return df.withColumn(name, G.is_valid(column))
 
 
 def geometry_validity_counts(df: DataFrame, column: str = "geometry") -> DataFrame:
-    return df.select(G.is_valid(column).alias("valid")).groupBy("valid").agg(F.count(F.lit(1)).alias("n"))
+    return spread(df.select(column)).select(G.is_valid(column).alias("valid")).groupBy("valid").agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def invalid_geometries(df: DataFrame, column: str = "geometry") -> DataFrame:
     """Rows with non-NULL geometry that is not OGC-valid (malformed included)."""
-    return df.where(F.col(column).isNotNull()).where(~G.is_valid(column))
+    return spread(df.where(F.col(column).isNotNull())).where(~G.is_valid(column, pinned=True))
 
 
 def check_window(xmin: float, ymin: float, xmax: float, ymax: float) -> tuple[float, float, float, float]:

@@ -88,3 +88,25 @@ def test_promotion_properties(spark, rings, little, cut):
 
 def wkb_type(b):
     return struct.unpack_from("<I" if b[0] == 1 else ">I", b, 1)[0]
+
+
+def test_validity_work_is_spread_over_the_cores_only_when_needed(spark, sf0001):
+    buildings = spark.read.parquet(os.path.join(sf0001, "buildings.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    assert buildings.rdd.getNumPartitions() < cores
+    plan = spark_plan_lines(S.invalid_geometries(buildings))
+    exchange = next(i for i, line in enumerate(plan) if "RoundRobinPartitioning" in line)
+    python = next(i for i, line in enumerate(plan) if "ArrowEvalPython" in line)
+    assert python < exchange  # the check sits above the exchange, so it runs in the spread tasks
+    split = buildings.repartition(cores)
+    assert S.spread(split) is split
+    counts = {r["valid"]: r["n"] for r in S.geometry_validity_counts(buildings).collect()}
+    assert counts == {r["valid"]: r["n"] for r in S.geometry_validity_counts(split).collect()}
+    assert S.invalid_geometries(buildings).count() == counts.get(False, 0)
+
+
+def spark_plan_lines(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
