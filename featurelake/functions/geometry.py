@@ -91,6 +91,19 @@ def point_xy(geom) -> Column:
     return _point_udf(_col(geom))
 
 
+@arrow_udf(T.DoubleType())
+def _point_line_distance_udf(geoms: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+    px = np.asarray(xs.to_numpy(zero_copy_only=False), dtype=float)
+    py = np.asarray(ys.to_numpy(zero_copy_only=False), dtype=float)
+    d = _shapes.batch_point_line_distance(geoms, px, py)
+    return pa.array(d, type=pa.float64(), mask=np.isnan(d))
+
+
+def point_line_distance(geom, x, y) -> Column:
+    """Planar distance from the point (x, y) to a LineString; NULL for other shapes or a missing point."""
+    return _point_line_distance_udf(_col(geom), _col(x), _col(y))
+
+
 def envelope(geom) -> Column:
     """Struct of least and greatest x and y over the coordinates; NULL when empty or malformed.
 

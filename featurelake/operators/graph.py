@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.functions import geometry as G
+from featurelake.operators.dedup import latest_versions
 from featurelake.session import cut_lineage
 
 
@@ -30,6 +32,33 @@ def dangling_connector_refs(segments: DataFrame, connectors: DataFrame) -> DataF
                                                                                          "connector_id")
 
 
+def connector_line_offsets(segments: DataFrame, connectors: DataFrame) -> DataFrame:
+    """Distance from each connector a segment names to that segment's line.
+
+    One row per non-NULL element of every segments row's connector list
+    (repeated rows give repeated rows): segment_id, member, member_row,
+    position (zero-based in the list), connector_id and distance, the planar
+    distance in degrees from the connector's point to the nearest point of the
+    segment's LineString. The connector's point comes from its current row
+    (highest version, then latest member and row). References to connectors
+    that have no row are left out (see :func:`dangling_connector_refs`);
+    distance is NULL when either geometry is not a readable LineString or Point.
+
+    The connector side is reduced to one narrow row per id before the single
+    shuffle join on connector id; a connector that many segments share is a
+    hot key on one side only, which adaptive execution splits.
+    """
+    refs = segments.select(F.col("id").alias("segment_id"), "member", "member_row", "geometry",
+                           F.posexplode("connectors").alias("position", "connector_id")).where(
+        F.col("connector_id").isNotNull())
+    current = latest_versions(connectors.select("id", "version", "member", "member_row", "geometry"))
+    points = current.select(F.col("id").alias("connector_id"), G.point_xy("geometry").alias("_p")).select(
+        "connector_id", F.col("_p.x").alias("_x"), F.col("_p.y").alias("_y"))
+    joined = refs.join(points, "connector_id")
+    return joined.select("segment_id", "member", "member_row", F.col("position").cast("int"), "connector_id",
+                         G.point_line_distance("geometry", "_x", "_y").alias("distance"))
+
+
 def _normalize(edges: DataFrame) -> DataFrame:
     return (edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .where(F.col("a") != F.col("b")).distinct())

@@ -86,6 +86,11 @@ def connector_degree(spark: SparkSession, root: str) -> DataFrame:
     return GR.connector_degree(_t(spark, root, "segments"), _t(spark, root, "connectors"))
 
 
+def connector_line_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from every connector a segment names to the segment's line."""
+    return GR.connector_line_offsets(_t(spark, root, "segments"), _t(spark, root, "connectors"))
+
+
 def dangling_connector_refs(spark: SparkSession, root: str) -> DataFrame:
     """Segment references to connector ids without a connector row."""
     return GR.dangling_connector_refs(_t(spark, root, "segments"), _t(spark, root, "connectors"))

@@ -156,3 +156,81 @@ def test_floor_model_held_out_accuracy(spark, data_dir):
     assert scored and within >= 0.9 * len(scored)
     preds = AU.predict_numfloors(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert preds and all(r["numfloors_pred"] >= 1 for r in preds)
+
+
+def _wkb_coords(b):
+    """(type code, list of (x, y)) for a 2-D Point or LineString, else None; a plain struct reading."""
+    if b is None or len(b) < 5 or b[0] not in (0, 1):
+        return None
+    e = "<" if b[0] == 1 else ">"
+    code = struct.unpack_from(e + "I", b, 1)[0]
+    if code == 1 and len(b) == 21:
+        return 1, [struct.unpack_from(e + "dd", b, 5)]
+    if code == 2 and len(b) >= 9:
+        n = struct.unpack_from(e + "I", b, 5)[0]
+        if len(b) == 9 + 16 * n:
+            return 2, [struct.unpack_from(e + "dd", b, 9 + 16 * i) for i in range(n)]
+    return None
+
+
+def _distance_to_line(p, pts):
+    best = math.inf
+    for i in range(len(pts)):
+        a = pts[i]
+        b = pts[i + 1] if i + 1 < len(pts) else pts[i]
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        den = dx * dx + dy * dy
+        t = 0.0 if den == 0 else max(0.0, min(1.0, ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / den))
+        best = min(best, math.hypot(a[0] + t * dx - p[0], a[1] + t * dy - p[1]))
+    return best
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_connector_line_offsets_match_brute_force(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    current = {}
+    for r in _rows(root, "connectors", ["id", "version", "member", "member_row", "geometry"]):
+        key = (r["version"], r["member"], r["member_row"])
+        if r["id"] not in current or key > current[r["id"]][0]:
+            current[r["id"]] = (key, r["geometry"])
+    want = defaultdict(int)
+    for s in _rows(root, "segments", ["id", "member", "member_row", "connectors", "geometry"]):
+        line = _wkb_coords(s["geometry"])
+        for pos, cid in enumerate(s["connectors"] or []):
+            if cid is None or cid not in current:
+                continue
+            pt = _wkb_coords(current[cid][1])
+            dist = None
+            if line and line[0] == 2 and line[1] and pt and pt[0] == 1 and not any(map(math.isnan, pt[1][0])):
+                dist = round(_distance_to_line(pt[1][0], line[1]), 9)
+            want[(s["id"], s["member"], s["member_row"], pos, cid, dist)] += 1
+    got = defaultdict(int)
+    for r in AU.connector_line_offsets(spark, root).collect():
+        d = None if r["distance"] is None else round(r["distance"], 9)
+        got[(r["segment_id"], r["member"], r["member_row"], r["position"], r["connector_id"], d)] += 1
+    assert got == want
+
+
+def test_connector_line_offsets_on_hand_built_rows(spark):
+    def pt(x, y):
+        return struct.pack("<BIdd", 1, 1, x, y)
+
+    def ln(pts, le=True):
+        e = "<" if le else ">"
+        return struct.pack(e + "BII", 1 if le else 0, 2, len(pts)) + b"".join(struct.pack(e + "dd", *p) for p in pts)
+
+    segments = spark.createDataFrame([
+        ("s1", "m0", 0, ["c1", "c2", None, "gone"], ln([(0.0, 0.0), (4.0, 0.0)])),
+        ("s2", "m0", 1, ["c2"], ln([(0.0, 0.0), (0.0, 2.0)], le=False)),
+    ], "id string, member string, member_row bigint, connectors array<string>, geometry binary")
+    connectors = spark.createDataFrame([
+        ("c1", 1, "m0", 0, pt(1.0, 0.0)),
+        ("c2", 1, "m0", 1, pt(9.0, 9.0)),
+        ("c2", 2, "m1", 0, pt(5.0, 3.0)),  # restated: the later version moved
+    ], "id string, version int, member string, member_row bigint, geometry binary")
+    got = {(r["segment_id"], r["position"], r["connector_id"]): r["distance"]
+           for r in GR.connector_line_offsets(segments, connectors).collect()}
+    assert got.keys() == {("s1", 0, "c1"), ("s1", 1, "c2"), ("s2", 0, "c2")}
+    assert got[("s1", 0, "c1")] == 0.0
+    assert math.isclose(got[("s1", 1, "c2")], math.hypot(1.0, 3.0))
+    assert math.isclose(got[("s2", 0, "c2")], math.hypot(5.0, 1.0))
