@@ -33,7 +33,10 @@ def dedup_map_last_wins(m) -> Column:
         return F.exists(rest, lambda x: x["key"] == e["key"])
 
     kept = F.filter(entries, lambda e, i: ~repeated_later(e, i))
-    return F.when(m.isNull(), F.lit(None)).otherwise(F.map_from_entries(kept))
+    # Repeated keys are rare: maps whose keys are already distinct pass through
+    # unchanged, so the pairwise search runs only where a key repeats.
+    distinct = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
+    return F.when(m.isNull(), F.lit(None)).when(distinct, m).otherwise(F.map_from_entries(kept))
 
 
 def first_variants(names) -> Column:
