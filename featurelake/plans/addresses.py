@@ -80,6 +80,28 @@ def top_postcodes(addresses: DataFrame, country: str = "US", k: int = 20) -> Dat
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "postcode", "n")
 
 
+def postcode_city_conflicts(addresses: DataFrame, country: str = "US") -> DataFrame:
+    """Postcodes of one country whose addresses name more than one postal city.
+
+    Cities compare trimmed and lower-cased; rows missing either value are
+    skipped, repeats count. One row per such postcode: the number of distinct
+    cities, the rows, and the most frequent city (ties to the smallest) with
+    its rows. Counts per (postcode, city) and then per postcode are both
+    partial aggregations, so a postcode holding most rows is reduced before
+    each shuffle and no list of cities is ever built.
+    """
+    rows = country_addresses(addresses, country, ["postcode", "postal_city"])
+    per_city = rows.groupBy("postcode", F.lower(F.trim("postal_city")).alias("city")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_code = per_city.groupBy("postcode").agg(
+        F.count(F.lit(1)).alias("n_cities"), F.sum("n").alias("n"),
+        F.min_by(F.struct(F.col("city").alias("top_city"), F.col("n").alias("top_n")),
+                 F.struct(-F.col("n"), F.col("city"))).alias("_top"))
+    return per_code.where(F.col("n_cities") >= 2).select(
+        "postcode", F.col("n_cities").cast("bigint"), F.col("n").cast("bigint"), "_top.top_city",
+        F.col("_top.top_n").cast("bigint").alias("top_n"))
+
+
 def duplicate_address_candidates(addresses: DataFrame) -> DataFrame:
     """Groups of distinct address ids sharing normalised number, street, postcode and country.
 
@@ -217,6 +239,18 @@ FROM (SELECT postcode, count(*) AS n FROM addresses
 ORDER BY n DESC, postcode LIMIT 20
 """
 
+POSTCODE_CITY_CONFLICTS_SQL = """
+WITH per_city AS (
+  SELECT postcode, lower(trim(postal_city)) AS city, count(*) AS n FROM addresses
+  WHERE country = 'US' AND postcode IS NOT NULL AND postal_city IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY postcode ORDER BY n DESC, city) AS rk,
+                  count(*) OVER (PARTITION BY postcode) AS n_cities,
+                  sum(n) OVER (PARTITION BY postcode) AS total FROM per_city)
+SELECT postcode, CAST(n_cities AS BIGINT) AS n_cities, CAST(total AS BIGINT) AS n, city AS top_city,
+       CAST(n AS BIGINT) AS top_n
+FROM ranked WHERE rk = 1 AND n_cities >= 2
+"""
+
 DUPLICATE_ADDRESS_CANDIDATES_SQL = """
 SELECT number_n, street_n, postcode_n, country_n, list_sort(list(DISTINCT id)) AS ids,
        count(DISTINCT id) AS n_ids

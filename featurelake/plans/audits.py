@@ -114,6 +114,11 @@ def top_postcodes(spark: SparkSession, root: str, country: str = "US", k: int =
     return A.top_postcodes(_t(spark, root, "addresses"), country, k)
 
 
+def postcode_city_conflicts(spark: SparkSession, root: str, country: str = "US") -> DataFrame:
+    """Postcodes of one country whose addresses name more than one postal city."""
+    return A.postcode_city_conflicts(_t(spark, root, "addresses"), country)
+
+
 def address_levels(spark: SparkSession, root: str) -> DataFrame:
     return A.address_levels(_t(spark, root, "addresses"))
 
