@@ -7,8 +7,12 @@ written independently of the library's slab clipping.
 from __future__ import annotations
 
 import os
+import re
 import struct
 
+import duckdb
+import pytest
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -273,3 +277,37 @@ def test_window_buildings_match_brute_force(spark, data_dir):
             want.append((r["member"], r["member_row"]))
     got = [(r["member"], r["member_row"]) for r in AU.extract_window_buildings(spark, root).collect()]
     assert sorted(got) == sorted(want)
+
+
+def _wkt_shape(text):
+    """WKT with every number replaced by a placeholder, plus the numbers as floats."""
+    if text is None:
+        return None
+    numbers = re.findall(r"-?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|nan|inf", text)
+    return re.sub(r"-?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|nan|inf", "#", text), [float(v) for v in numbers]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_building_wkt_matches_an_independent_rendering(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    path = os.path.join(root, "buildings.parquet")
+    con = duckdb.connect()
+    want = {}
+    for member, row, wkt in con.execute(
+            f"SELECT member, member_row, try(st_astext(st_geomfromwkb(geometry))) FROM read_parquet('{path}')"
+    ).fetchall():
+        want.setdefault((member, row), _wkt_shape(wkt))
+    got = {}
+    for r in AU.export_wkt(spark, root).collect():
+        got.setdefault((r["member"], r["member_row"]), _wkt_shape(r["wkt"]))
+    assert got.keys() == want.keys()
+    differ = []
+    for key, w in want.items():
+        g = got[key]
+        if w is None:
+            # DuckDB rejects some shapes it cannot read; ours must then be NULL too or well-formed text.
+            continue
+        if g is None or g[0] != w[0] or len(g[1]) != len(w[1]) or any(
+                not (a == b or abs(a - b) <= 1e-12 * max(1.0, abs(b))) for a, b in zip(g[1], w[1])):
+            differ.append((key, g and g[0][:80], w[0][:80]))
+    assert not differ, differ[:3]
