@@ -49,8 +49,7 @@ def _envelope_udf(geoms: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, names=["minx", "maxx", "miny", "maxy"], mask=pa.array(missing))
 
 
-@pandas_udf(T.BooleanType())
-def _valid_udf(geoms: pd.Series) -> pd.Series:
+def _valid_series(geoms: pd.Series) -> pd.Series:
     def one(b):
         if b is None:
             return None
@@ -60,6 +59,9 @@ def _valid_udf(geoms: pd.Series) -> pd.Series:
     return geoms.map(one).astype("object")
 
 
+_valid_udf = pandas_udf(_valid_series, T.BooleanType())
+
+
 @arrow_udf(T.DoubleType())
 def _length_udf(geoms: pa.Array) -> pa.Array:
     lengths = _shapes.batch_line_length(geoms)
@@ -115,7 +117,8 @@ def envelope(geom) -> Column:
 
 # The same check, flagged so the optimizer keeps it where it is written: a filter
 # on it stays above a preceding repartition instead of moving into the scan tasks.
-_valid_pinned_udf = _valid_udf.asNondeterministic()
+# It is a separate UDF object: marking one nondeterministic changes that object in place.
+_valid_pinned_udf = pandas_udf(_valid_series, T.BooleanType()).asNondeterministic()
 
 
 def is_valid(geom, pinned: bool = False) -> Column:
