@@ -98,6 +98,11 @@ def test_validity_work_is_spread_over_the_cores_only_when_needed(spark, sf0001):
     exchange = next(i for i, line in enumerate(plan) if "RoundRobinPartitioning" in line)
     python = next(i for i, line in enumerate(plan) if "ArrowEvalPython" in line)
     assert python < exchange  # the check sits above the exchange, so it runs in the spread tasks
+    # The plain check stays deterministic, so the optimizer may still move its filters.
+    from featurelake.functions import geometry as G
+    plain = spark_plan_lines(S.spread(buildings.select("geometry")).where(~G.is_valid("geometry")))
+    assert next(i for i, line in enumerate(plain) if "ArrowEvalPython" in line) > next(
+        i for i, line in enumerate(plain) if "RoundRobinPartitioning" in line)
     split = buildings.repartition(cores)
     assert S.spread(split) is split
     counts = {r["valid"]: r["n"] for r in S.geometry_validity_counts(buildings).collect()}
