@@ -89,8 +89,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``node, component`` for nodes that appear in an edge.
     """
     e = cut_lineage(_normalize(edges))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
+    for i in range(max_rounds):
+        # A round leaves a star forest unchanged, so the first check is skipped:
+        # the input is rarely one, and the loop still ends only after a check.
+        if i > 0 and _is_star_forest(e):
             break
         both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
             e.select(F.col("b").alias("x"), F.col("a").alias("y")))
