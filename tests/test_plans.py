@@ -115,3 +115,12 @@ def spark_plan_lines(df) -> list[str]:
     with contextlib.redirect_stdout(out):
         df.explain()
     return out.getvalue().splitlines()
+
+
+def test_row_numbering_is_the_same_on_every_evaluation(spark, sf001):
+    # Re-evaluating a plan (as a retried stage does) must not move an index to another row.
+    flat = CV.convert_frame(spark.read.parquet(os.path.join(sf001, "buildings.parquet")), "building")
+    first = sorted((r["index"], r["id"]) for r in flat.select("index", "id").collect())
+    second = sorted((r["index"], r["id"]) for r in flat.select("index", "id").collect())
+    assert first == second
+    assert [i for i, _ in first] == list(range(len(first)))
