@@ -560,3 +560,36 @@ WHERE minx IS NOT NULL AND (bbox IS NULL OR NOT coalesce(
       abs(bbox.minx - minx) <= 1e-7 AND abs(bbox.maxx - maxx) <= 1e-7
   AND abs(bbox.miny - miny) <= 1e-7 AND abs(bbox.maxy - maxy) <= 1e-7, false))
 """
+
+
+# Segments meeting a rectangle, counted with the extent of their bboxes.
+
+def layer_summary_window_sql(xmin: float, ymin: float, xmax: float, ymax: float) -> str:
+    """The window summary as SQL: rectangle test by slab clipping of every segment
+    between consecutive vertices of an independent WKT rendering (edges count)."""
+    return f"""
+WITH g AS (SELECT row_number() OVER () AS rid, bbox, try(st_astext(st_geomfromwkb(geometry))) AS wkt FROM segments),
+p AS (SELECT rid, CAST(split_part(c, ' ', 1) AS DOUBLE) AS x, CAST(split_part(c, ' ', 2) AS DOUBLE) AS y, k
+      FROM (SELECT rid, unnest(string_split(trim(substr(wkt, 12), '()'), ', ')) AS c,
+                   unnest(range(len(string_split(trim(substr(wkt, 12), '()'), ', ')))) AS k
+            FROM g WHERE wkt LIKE 'LINESTRING (%')),
+s AS (SELECT rid, x AS ax, y AS ay, coalesce(lead(x) OVER w, x) AS ex, coalesce(lead(y) OVER w, y) AS ey
+      FROM p WINDOW w AS (PARTITION BY rid ORDER BY k)),
+t AS (SELECT rid, ax, ay, ex - ax AS dx, ey - ay AS dy,
+             CASE WHEN ex = ax THEN 0.0 ELSE least(({xmin} - ax) / (ex - ax), ({xmax} - ax) / (ex - ax)) END AS lox,
+             CASE WHEN ex = ax THEN 1.0 ELSE greatest(({xmin} - ax) / (ex - ax), ({xmax} - ax) / (ex - ax)) END AS hix,
+             CASE WHEN ey = ay THEN 0.0 ELSE least(({ymin} - ay) / (ey - ay), ({ymax} - ay) / (ey - ay)) END AS loy,
+             CASE WHEN ey = ay THEN 1.0 ELSE greatest(({ymin} - ay) / (ey - ay), ({ymax} - ay) / (ey - ay)) END AS hiy
+      FROM s),
+hit AS (SELECT DISTINCT rid FROM t
+        WHERE (dx <> 0 OR ax BETWEEN {xmin} AND {xmax}) AND (dy <> 0 OR ay BETWEEN {ymin} AND {ymax})
+          AND greatest(0.0, lox, loy) <= least(1.0, hix, hiy))
+SELECT count(*) AS n,
+       min(CASE WHEN isnan(bbox.minx) THEN NULL ELSE bbox.minx END) AS minx,
+       max(CASE WHEN isnan(bbox.maxx) THEN NULL ELSE bbox.maxx END) AS maxx,
+       min(CASE WHEN isnan(bbox.miny) THEN NULL ELSE bbox.miny END) AS miny,
+       max(CASE WHEN isnan(bbox.maxy) THEN NULL ELSE bbox.maxy END) AS maxy
+FROM g WHERE rid IN (SELECT rid FROM hit)
+"""
+
+LAYER_SUMMARY_WINDOW_SQL = layer_summary_window_sql(*S.DEFAULT_WINDOW)
