@@ -84,6 +84,11 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(LOWER), np.uint8)
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
+
+
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each span."""
     return span_hashes(_BYTE_VALUES[data], starts, ends)
