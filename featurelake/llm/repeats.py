@@ -153,14 +153,18 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = shared.where("twice OR _before IS NOT NULL OR _after IS NOT NULL").drop("twice", "_before", "_after")
     live = stored(shared, "spans")
     distinct = live.groupBy("anchor", "content", "size").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start")).alias("at"))
-    group_bytes = F.sum(F.col("size") + length - 1).over(Window.partitionBy("anchor"))
-    wanted = distinct.withColumn("large", group_bytes > GROUP_BYTES).groupBy(F.col("at.row").alias("row")).agg(
+    group = Window.partitionBy("anchor")
+    distinct = stored(distinct.withColumn("large", F.sum(F.col("size") + length - 1).over(group) > GROUP_BYTES)
+                      .withColumn("equal", (F.count(F.lit(1)).over(group) == 1) & (F.col("copies") > 1)), "distinct")
+    # copies of one text and nothing else: every string in it is repeated, and there is nothing to sort
+    copied = distinct.where("equal").select("anchor", "content", "size", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end"))
+    wanted = distinct.where("NOT equal").groupBy(F.col("at.row").alias("row")).agg(
         F.collect_list(F.struct("anchor", "content", "size", "copies", "large", "at.start")).alias("spans"))
     one_each = docs.select("row", F.encode("text", "UTF-8").alias("_bytes")).join(wanted, "row").dropDuplicates(["row"])
     texts = stored(one_each.select(F.explode(F.transform("spans", lambda s: F.struct(
         s.anchor.alias("anchor"), s["content"].alias("content"), s["size"].alias("size"), s.copies.alias("copies"), s.large.alias("large"),
         F.substring(F.col("_bytes"), (s.start + 1).cast("int"), s["size"] + length - 1).alias("bytes")))).alias("s")).select("s.*"), "texts")
-    found = _sorted_shards(texts.where("NOT large"), length).unionByName(_counted_strings(texts.where("large"), length))
+    found = _sorted_shards(texts.where("NOT large"), length).unionByName(_counted_strings(texts.where("large"), length)).unionByName(copied)
     return (live.join(found, ["anchor", "content", "size"])
             .select("row", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end") + length - 1).alias("end"))
             .groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))

@@ -61,7 +61,7 @@ def _scan(array: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndar
             used, end = len(left), min(int(nearest[-1]), at + len(run))
             step *= 2
         array[target[:used]] = left[:used]
-        np.maximum.at(free, keys[:used], target[:used] + 1)
+        free[keys[:used]] = target[:used] + 1  # places of a bucket rise, and the last value stays
         at = end
 
 
@@ -107,6 +107,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def _sorted(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int64)
+    text = text.astype(np.min_scalar_type(text.max()))  # short integers sort faster
     small = _smaller(text)
     starts = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     sizes = np.bincount(text)
