@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelake.session import read_table
 
-BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
-footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+BLOCKS = frozenset("""address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
+footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 HIDDEN = frozenset("head script style template noscript iframe svg select button textarea object".split())
+#: Tags that say where a text belongs; the others stand in content and furniture alike and follow their parent.
+TELLING = frozenset("address article aside dialog footer form header main menu nav section".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element that a start tag of the listed kinds ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -40,7 +42,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.features = [-1], [("page",)]
+        self.parents, self.features = [-1], [()]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.hidden: list[str] = []
         self.texts: list[tuple[int, list[str]]] = [(0, [])]
@@ -69,7 +71,7 @@ class Page(HTMLParser):
         if tag not in VOID:
             words = [word for key, value in attrs if key in ("class", "id", "role") for word in re.findall(r"[a-z]+", (value or "").lower())]
             self.parents.append(self.open[-1][1])
-            self.features.append((f"<{tag}>", *dict.fromkeys(words)))
+            self.features.append((*[f"<{tag}>"] * (tag in TELLING), *dict.fromkeys(words)))
             self.open.append((tag, len(self.parents) - 1))
         self._cut()
 
@@ -100,16 +102,16 @@ def labelled_pages(pages: int = 300, seed: int = 4) -> Iterator[tuple[Page, list
         return f"<{name} class='{' '.join(words)}' id='{'y' if content else 'n'}{rng.randrange(9)}'>{inner}</{name}>"
 
     def filled(content: bool) -> str:
-        kinds = rng.choices(("p", "h1", "h2", "ul", "div", "blockquote"), (6, 1, 2, 3, 1, 1) if content else (4, 0.2, 2, 3, 2, 0.5), k=rng.randint(2, 8))
+        kinds = rng.choices(("p", "h1", "h2", "ul", "div", "blockquote"), (6, 1, 2, 3, 1, 1), k=rng.randint(2, 8))
         return "".join(tag(kind, "".join(tag("li", "x", content) for _ in range(3)) if kind == "ul" else "x", content) for kind in kinds)
 
     for _ in range(pages):
         furniture = [tag(kind, filled(False), False) for kind in rng.sample(FURNITURE, 7)]
         inside = rng.choice(furniture[:3]) if rng.random() < 0.4 else ""
         body = filled(True) if rng.random() < 0.2 else tag(rng.choice(CONTENT), filled(True) + inside + filled(True), True)
-        page = Page(f"<body id='y'>{''.join(furniture[3:5])}{body}{''.join(furniture[5:])}</body>")
+        page = Page(f"{''.join(furniture[3:5])}{body}{''.join(furniture[5:])}")
         answers = [True] + [words[-1] == "y" for words in page.features[1:]]
-        page.features = [words[:1] if words[0] == "page" else words[:-1] for words in page.features]
+        page.features = [words[:-1] for words in page.features]
         yield page, answers
 
 
@@ -124,18 +126,20 @@ class Model:
                 pairs[answers[parent], answer] += 1
         self.pair = [[pairs[a, b] / (pairs[a, False] + pairs[a, True]) for b in (False, True)] for a in (False, True)]
         self.words: dict[str, float] = defaultdict(float)
+        share = 0.0  # log odds of content before any word speaks; the tree accounts for it
         for _ in range(rounds):
             for words, answer in cases:
-                off = answer - 1 / (1 + math.exp(-sum(self.words[w] for w in words)))
+                off = answer - 1 / (1 + math.exp(-share - sum(self.words[w] for w in words)))
+                share += 0.01 * off
                 for w in words:
-                    self.words[w] += 0.05 * off
+                    self.words[w] += 0.05 * (off - 0.01 * self.words[w])
         self.words = dict(self.words)
 
     def content(self, page: Page) -> list[float]:
         """Probability of content for each node."""
         n, pair = len(page.parents), self.pair
-        own = []
-        for words in page.features:
+        own = [(1e-12, 1.0)]  # the page itself is there for its content
+        for words in page.features[1:]:
             odds = math.exp(max(-20.0, min(20.0, sum(self.words.get(w, 0.0) for w in words))))
             own.append((1 / (1 + odds), odds / (1 + odds)))
         up, message = [list(x) for x in own], [(1.0, 1.0)] * n
