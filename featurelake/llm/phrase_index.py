@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelake.llm.textbytes import stored
 from featurelake.session import read_table
 
 WINDOW = 10
@@ -37,7 +38,9 @@ def _anchors(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
     holds is left out, because it cannot occur.
     """
     terms = items.select("item", F.posexplode("words").alias("at", "term"))
-    counts = index.join(terms.select("term").distinct(), "term").groupBy("term").count()
+    # Written first, so that the plan knows their size and a small list is sent to the postings, not the reverse.
+    vocabulary = stored(terms.select("term").distinct(), "vocabulary")
+    counts = index.join(vocabulary, "term").groupBy("term").count()
     ranked = (terms.join(counts, "term", "left").groupBy("item")
               .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("count", F.lit(0)).alias("n"), "term"))).alias("terms")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
@@ -61,7 +64,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack:
     known = known.where(F.size("words") > 0).dropDuplicates(["item"])
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("row"))
     index = postings(rows)
-    shifts = (index.join(_anchors(known, index, window), "term")
+    shifts = (index.join(stored(_anchors(known, index, window), "anchors"), "term")
               .select("row", "item", (F.col("place") - F.col("at")).alias("shift")).distinct())
     found = (shifts.join(known, "item").groupBy("row")
              .agg(F.collect_list(F.struct("item_id", "shift", F.col("words").alias("item_words"))).alias("candidates")))
