@@ -98,16 +98,19 @@ def filter_window(df: DataFrame, window=DEFAULT_WINDOW, exact: bool = True,
                   column: str = "geometry", bbox: str | None = "bbox") -> DataFrame:
     """Rows whose geometry shares a point with the closed rectangle, unclipped.
 
-    The stored bbox gives a pushed-down prefilter (rows with no bbox are kept
-    for the exact test, which then reads their geometry). ``exact=False``
-    keeps the envelope-only result.
+    The stored bbox gives a prefilter that Parquet scans use to skip row groups;
+    a row is dropped by it only where a bbox field is there and rules the row
+    out. ``exact=False`` keeps the envelope-only result.
     """
     window = check_window(*window)
     if not exact:
         return filter_window_envelope(df, window, bbox or "bbox")
     out = df
     if bbox is not None and bbox in df.columns:
-        out = out.where(F.col(bbox).isNull() | bbox_meets_window(bbox, window))
+        xmin, ymin, xmax, ymax = window
+        b = F.col(bbox)
+        for field, fits in (("minx", b["minx"] <= xmax), ("maxx", b["maxx"] >= xmin), ("miny", b["miny"] <= ymax), ("maxy", b["maxy"] >= ymin)):
+            out = out.where(b[field].isNull() | fits)
     return out.where(G.intersects_window(column, *window))
 
 

@@ -17,13 +17,11 @@ ROW_GROUP_ROWS = 68_000
 
 def write_parquet(df: DataFrame, path: str, row_group_rows: int = ROW_GROUP_ROWS,
                   compression: str = "zstd", mode: str = "overwrite", partition_by: Iterable[str] = ()) -> None:
-    """ZSTD Parquet in row groups of at most ``row_group_rows`` rows."""
+    """ZSTD Parquet in row groups of at most ``row_group_rows`` rows and Parquet's usual size."""
     writer = (
         df.write.mode(mode)
         .option("compression", compression)
         .option("parquet.block.row.count.limit", str(row_group_rows))
-        # Let the row count, not the byte size, close row groups.
-        .option("parquet.block.size", str(1 << 40))
     )
     partition_by = list(partition_by)
     if partition_by:
@@ -68,12 +66,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     if bad:
         raise ValueError(f"CSV needs text columns; convert {bad} first (see text_columns)")
     (df.write.mode(mode).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export back with every column as text."""
-    return spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false").csv(path)
+    return (spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false")
+            .option("multiLine", "true").csv(path))
 
 
 def zorder_key(x, y, bits: int = 16):
