@@ -3,6 +3,8 @@ connected components of segments that share connectors."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +79,10 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the least node of its component.
 
-    ``edges`` has string columns ``a`` and ``b``. Alternating large-star and
+    ``edges`` has columns ``a`` and ``b`` of one type. Alternating large-star and
     small-star rounds (Kiveris et al., "Connected Components in MapReduce and
     Beyond", SoCC 2014) shrink every component to a star around its least
     node in O(log^2 n) rounds. Each round is a few aggregations and joins;
@@ -89,7 +91,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``node, component`` for nodes that appear in an edge.
     """
     e = cut_lineage(_normalize(edges))
-    for i in range(max_rounds):
+    for i in itertools.count():
         # A round leaves a star forest unchanged, so the first check is skipped:
         # the input is rarely one, and the loop still ends only after a check.
         if i > 0 and _is_star_forest(e):
@@ -106,8 +108,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             F.col("y").alias("a"), F.col("m").alias("b")).unionByName(
             mins2.select(F.col("x").alias("a"), F.col("m").alias("b")))
         e = cut_lineage(_normalize(small))
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return e.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
         e.select(F.col("a").alias("node"), F.col("a").alias("component"))).distinct()
 
