@@ -94,13 +94,17 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack:
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: words, words inside exact matches, the items found and ``contaminated``."""
+    """Per document: words, words inside exact matches, the items found and ``contaminated``.
+
+    The result is written first: a filter on it would otherwise move into the
+    search and split the text anew for every window compared.
+    """
     found = find_phrases(docs, items, window)
     hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m.place, m.place + m["size"] - 1))))
     names = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
-    return found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), names.alias("items")).select(
+    return stored(found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), names.alias("items")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")), "contamination")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
