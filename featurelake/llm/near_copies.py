@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm.textbytes import blocks, shingles, span_hashes, stored, text_column, words
@@ -24,7 +24,8 @@ TREES = 20
 #: Hash values in a signature, and how many neighbours must share: the least number, and one more for each crowded level.
 DEPTH, LEAST_DEPTH = 6, 4
 CROWDED = 1000
-#: Shingles compared in one block; larger clusters are compared along every tree's order instead of all at once.
+#: Shingles compared in one block. A larger cluster is first compared along every tree's order, which joins most of it;
+#: then all documents outside its largest class are compared with the whole cluster, block by block.
 BLOCK_SHINGLES = 2_000_000
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = np.random.default_rng(12).integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
@@ -76,10 +77,10 @@ def _neighbours(ordered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_id = keys[-1:], ids[-1:]
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _linked(sets: list[np.ndarray], known: list[int], percent: int) -> np.ndarray:
     """For each set, the first set of its class; sets of at least ``percent`` similarity share a class.
 
-    One set is compared with all others of fitting size at a time. Sets of the
+    Sets with one ``known`` class are linked already. One set is compared with all others of fitting size at a time. Sets of the
     largest class are skipped, since its links to others show from their side.
     """
     sizes = np.array([len(s) for s in sets])
@@ -88,7 +89,7 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     values, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     ends = np.cumsum(sizes)
     begins = ends - sizes
-    label, done = np.arange(len(sets)), np.zeros(len(sets), bool)
+    label, done = np.unique(known, return_inverse=True)[1][order], np.zeros(len(sets), bool)
     marked = np.zeros(len(values), np.int64)
     while True:
         largest = np.bincount(label).argmax()
@@ -115,39 +116,80 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _confirmed(clustered: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` within each group of rows (``part``, ``place``, ``doc_id``, ``text``)."""
+    """Links ``a``, ``b`` within each group of rows (``part``, ``place``, ``doc_id``, ``known``, ``text``).
+
+    Groups whose rows have a ``place`` may be of any size and are compared in
+    overlapping blocks in that order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
+        known: list[int] = []
         sets: list[np.ndarray] = []
         held, part = 0, None
 
         def links() -> pa.RecordBatch:
-            first = _linked(sets, percent) if len(sets) > 1 else np.zeros(len(sets), np.int64)
+            first = _linked(sets, known, percent) if len(sets) > 1 else np.zeros(len(sets), np.int64)
             all_ids = np.array(ids, np.int64)
             return pa.RecordBatch.from_arrays([pa.array(all_ids), pa.array(all_ids[first])], ["a", "b"])
 
         for batch in batches:
-            parts, keys = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            parts, places, keys, classes = (batch.column(c).to_pylist() for c in range(4))
             for block in blocks(text_column(batch, "text")):
                 hashes, at = words(block)
                 for i in range(block.first, block.last):
-                    if parts[i] != part or held > BLOCK_SHINGLES:
+                    if parts[i] != part or (places[i] and held > BLOCK_SHINGLES):
                         if ids:
                             yield links()
                         keep = len(ids) // 2 if parts[i] == part else len(ids)
-                        ids, sets = ids[keep:], sets[keep:]
+                        ids, known, sets = ids[keep:], known[keep:], sets[keep:]
                         held, part = sum(map(len, sets)), parts[i]
+                    own = shingles(hashes[at[i - block.first] : at[i - block.first + 1]], size)
+                    if ids and ids[-1] == keys[i] and np.array_equal(sets[-1], own):
+                        continue
                     ids.append(keys[i])
-                    sets.append(shingles(hashes[at[i - block.first] : at[i - block.first + 1]], size))
+                    known.append(classes[i])
+                    sets.append(own)
                     held += len(sets[-1])
         if ids:
             yield links()
 
-    return (clustered.select("part", "place", "doc_id", "text").repartition("part").sortWithinPartitions("part", "place")
+    return (clustered.select("part", "place", "doc_id", "known", "text").repartition("part").sortWithinPartitions("part", "place", "doc_id")
             .mapInArrow(run, "a long, b long"))
 
 
+def _classes(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("node").alias("least_id"), "component")
+
+
+def _rest_of_large(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks that compare each document outside a cluster's largest class with the whole cluster.
+
+    The cluster is dealt into blocks of about half of ``BLOCK_SHINGLES``, and so
+    are the documents outside; every block of one meets every block of the other.
+    """
+    known = members.join(classes.withColumnRenamed("least_id", "doc_id"), "doc_id", "left").select(
+        "doc_id", "cluster", "n_shingles", F.coalesce("component", "doc_id").alias("known"))
+    sizes = known.groupBy("cluster", "known").agg(F.sum("n_shingles").alias("n")).groupBy("cluster").agg(
+        F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("n"))
+
+    def number(n: Column) -> Column:
+        return F.ceil(2 * n / BLOCK_SHINGLES)
+
+    dealt = known.join(sizes.where("n > main.n").select(
+        "cluster", F.col("main.known").alias("main"), number(F.col("n")).alias("all"), number(F.col("n") - F.col("main.n")).alias("outside")), "cluster")
+
+    def block(own: str, other: str) -> Column:
+        chosen = F.pmod(F.xxhash64("doc_id"), own).alias(own)
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda i: F.struct(chosen, i.alias(other)).alias("block"))
+
+    def placed(rows: DataFrame, blocks_of: Column) -> DataFrame:
+        return rows.select("doc_id", "known", "cluster", F.explode(blocks_of).alias("block")).select(
+            "doc_id", "known", F.xxhash64("cluster", "block.all", "block.outside").alias("part"), F.lit(b"").alias("place"))
+
+    return placed(dealt, block("all", "outside")).unionByName(placed(dealt.where("known != main"), block("outside", "all")))
+
+
 def near_copy_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -168,15 +210,20 @@ def near_copy_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     ordered = (keyed.repartitionByRange("tree", F.substring("key", 1, 4 * LEAST_DEPTH)).sortWithinPartitions("tree", "key", "doc_id"))
     clusters = stored(connected_components(ordered.mapInArrow(_neighbours, "a long, b long")), "clusters")
 
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(sets, "doc_id")
-    large = (members.groupBy("cluster").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("cluster"))
+    members = stored(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
+        sets.select("doc_id", "n_shingles", "signature"), "doc_id"), "members")
+    large = members.groupBy("cluster").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("cluster")
     whole = members.join(large, "cluster", "left_anti").select("doc_id", F.struct("cluster", F.lit(0).alias("tree")).alias("part"), F.lit(b"").alias("place"))
-    along = members.join(large, "cluster", "left_semi").select("doc_id", "cluster", "signature", tree).select(
+    in_large = members.join(large, "cluster", "left_semi")
+    along = in_large.select("doc_id", "cluster", "signature", tree).select(
         "doc_id", F.struct("cluster", "tree").alias("part"), F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("place"))
-    places = whole.unionByName(along).select("doc_id", F.xxhash64("part.cluster", "part.tree").alias("part"), "place")
+    places = whole.unionByName(along).select("doc_id", F.col("doc_id").alias("known"), F.xxhash64("part.cluster", "part.tree").alias("part"), "place")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
-    links = _confirmed(texts.join(places, "doc_id"), words_per_shingle, percent)
-    classes = connected_components(links).select(F.col("node").alias("least_id"), "component")
+    links = stored(_confirmed(texts.join(places, "doc_id"), words_per_shingle, percent).where("a != b"), "links")
+    classes = _classes(links)
+    rest = stored(_rest_of_large(in_large, classes), "rest")
+    if not rest.isEmpty():
+        classes = _classes(links.unionByName(_confirmed(texts.join(rest, "doc_id"), words_per_shingle, percent)))
 
     one_each = sets.select("content", "n_shingles", F.col("doc_id").alias("least_id")).join(classes, "least_id", "left").select(
         F.col("content").alias("_content"), F.col("n_shingles").alias("_n"), F.coalesce("component", "least_id").alias("_component"))
