@@ -17,19 +17,22 @@ def _smaller(text: np.ndarray) -> np.ndarray:
     n = len(text)
     out = np.ones(n, bool)
     if n > 1:
-        change = np.flatnonzero(text[1:] != text[:-1])
-        at = np.searchsorted(change, np.arange(n - 1))
-        out[:-1] = np.append(text[:-1][change] < text[1:][change], False)[at]
+        changes = text[1:] != text[:-1]
+        rises = np.append((text[:-1] < text[1:])[changes], False)
+        out[:-1] = rises[np.cumsum(changes) - changes]
     return out
 
 
 def _ranks_within(keys: np.ndarray) -> np.ndarray:
     """How many earlier entries hold the same key."""
-    order = np.argsort(keys, kind="stable")
+    order = keys.argsort(kind="stable")
     ordered = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    at = np.arange(len(keys))
+    same = ordered[1:] == ordered[:-1]
+    first = at.copy()
+    first[1:][same] = 0
     out = np.empty(len(keys), np.int64)
-    out[order] = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    out[order] = at - np.maximum.accumulate(first)
     return out
 
 
@@ -42,7 +45,7 @@ def _scan(array: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndar
     at, step, n = 0, 256, len(array)
     while at < n:
         run = array[at : at + step]
-        from_ = np.flatnonzero(run > 0)
+        from_ = (run > 0).nonzero()[0]
         left = run[from_] - 1
         keep = wanted[left]
         from_, left = from_[keep], left[keep]
@@ -52,7 +55,7 @@ def _scan(array: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndar
         keys = text[left]
         target = free[keys] + _ranks_within(keys)
         nearest = np.minimum.accumulate(target)
-        clash = np.flatnonzero(nearest[:-1] <= at + from_[1:])
+        clash = (nearest[:-1] <= at + from_[1:]).nonzero()[0]
         if len(clash):
             used = int(clash[0]) + 1
             end = min(int(nearest[used - 1]), at + len(run))
@@ -81,10 +84,9 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, sizes: np.nd
     return mirrored[::-1]
 
 
-def _names(text: np.ndarray, starts: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Rank of each leftmost-smaller substring by content; ``ordered`` has them in order."""
-    lengths = np.append(np.diff(starts) + 1, 1)
-    length = lengths[np.searchsorted(starts, ordered)]
+def _names(text: np.ndarray, starts: np.ndarray, number: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Rank of each leftmost-smaller substring by content; ``ordered`` has them in order, ``number`` their places in ``starts``."""
+    length = np.append(np.diff(starts) + 1, 1)[number]
     same = length[1:] == length[:-1]
     left, k = np.flatnonzero(same), 0
     while len(left):
@@ -115,10 +117,11 @@ def _sorted(text: np.ndarray) -> np.ndarray:
     is_start = np.zeros(len(text), bool)
     is_start[starts] = True
     ordered = array[is_start[array]]
-    names = _names(text, starts, ordered)
+    number = (np.cumsum(is_start) - 1)[ordered]
+    names = _names(text, starts, number, ordered)
     if names[-1] + 1 < len(starts):
         reduced = np.empty(len(starts), np.int64)
-        reduced[np.searchsorted(starts, ordered)] = names
+        reduced[number] = names
         ordered = starts[_sorted(reduced)]
     return _induce(text, small, ordered, sizes)
 
