@@ -182,6 +182,14 @@ class _Staged(WriterCommitMessage):
     rows: int
 
 
+def _feature_key(schema: T.StructType) -> str:
+    """Name of the integer key that a GeoPackage feature table must have; SQLite numbers the rows."""
+    taken, name = {f.name.lower() for f in schema.fields}, "fid"
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def _create_table(con, table: str, schema: T.StructType, fid: str | None, geom_col: str | None, geometry_type: str):
     cols = []
     if fid:
@@ -190,6 +198,8 @@ def _create_table(con, table: str, schema: T.StructType, fid: str | None, geom_c
         if f.name == fid:
             continue
         decl = geometry_type.upper() if f.name == geom_col else _DECLARED.get(type(f.dataType), "TEXT")
+        if geom_col and decl == "BIGINT":
+            decl = "INTEGER"  # GeoPackage has no BIGINT; its INTEGER has 64 bits
         cols.append(f"{_quote(f.name)} {decl}")
     con.execute(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({', '.join(cols)})")
 
@@ -204,7 +214,7 @@ class _ShardWriter(DataSourceArrowWriter):
         self.geom_col = options.get("geometry_column") or None
         self.geometry_type = options.get("geometry_type", "GEOMETRY")
         self.srid = int(options.get("srid", "4326"))
-        self.fid = options.get("fid") or None
+        self.fid = options.get("fid") or (_feature_key(schema) if self.gpkg else None)
         self.job = options.get("job") or uuid.uuid4().hex
         self.schema = schema
         self.overwrite = overwrite
@@ -355,7 +365,10 @@ class ShardsDataSource(DataSource):
 
 
 def infer_shard_schema(path: str, table: str, prefix: str, ext: str = "db") -> str:
-    """Schema from the declared column types of the first shard (driver reads one header)."""
+    """Schema from the declared column types of the first shard (driver reads one header).
+
+    The row key of a GeoPackage is left out, since it numbers rows within one file only.
+    """
     shards = _shard_glob(path, prefix, ext)
     if not shards:
         raise FileNotFoundError(f"no {prefix}_NNN.{ext} shards under {path}")
@@ -364,7 +377,8 @@ def infer_shard_schema(path: str, table: str, prefix: str, ext: str = "db") -> s
         cols = con.execute(f"PRAGMA table_info({_quote(table)})").fetchall()
     finally:
         con.close()
-    return ", ".join(f"`{c[1]}` {_SPARK_OF_DECLARED.get((c[2] or 'TEXT').upper(), 'string')}" for c in cols)
+    return ", ".join(f"`{c[1]}` {_SPARK_OF_DECLARED.get((c[2] or 'TEXT').upper(), 'string')}" for c in cols
+                     if not (ext == "gpkg" and c[5]))
 
 
 def _register(spark: SparkSession):

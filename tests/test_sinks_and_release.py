@@ -117,6 +117,18 @@ def test_gpkg_shards_metadata_and_round_trip(spark, data_dir, scratch):
     assert _multiset(back.collect()) == _multiset(flat.select("index", "id", "geom").collect())
 
 
+def test_gpkg_feature_table_has_an_integer_key(spark, scratch):
+    rows = spark.createDataFrame([(7, 1 << 40, None), (7, None, None)], "fid int, size long, geom binary").coalesce(1)
+    shards.write_gpkg_shards(rows, scratch, table="t", geometry_column="geom")
+    con = sqlite3.connect(glob.glob(os.path.join(scratch, "t_*.gpkg"))[0])
+    columns = {c[1]: (c[2], c[5]) for c in con.execute("PRAGMA table_info(t)")}
+    assert columns == {"_fid": ("INTEGER", 1), "fid": ("INT", 0), "size": ("INTEGER", 0), "geom": ("GEOMETRY", 0)}
+    assert sorted(con.execute("SELECT _fid FROM t")) == [(1,), (2,)]
+    con.close()
+    back = shards.read_gpkg_shards(spark, scratch, table="t", geometry_column="geom")
+    assert back.columns == rows.columns and _multiset(back.collect()) == _multiset(rows.collect())
+
+
 def test_spatial_clustering_prunes_row_groups(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.1")
     out = os.path.join(scratch, "clustered")
