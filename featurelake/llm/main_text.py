@@ -2,8 +2,9 @@
 
 Every block element of a page is a node that is either content or page furniture.
 Its tag and attribute words speak for one or the other, and a parent and child
-prefer the same answer. Messages up and down the tree (sum-product) give each
-node's probability of content. Both kinds of weights are learned from labelled pages.
+prefer the same answer. A node without a known word has the answer of its parent,
+however deep it lies. Messages up and down the tree (sum-product) give each node's
+probability of content. Both kinds of weights are learned from labelled pages.
 """
 
 from __future__ import annotations
@@ -138,25 +139,30 @@ class Model:
     def content(self, page: Page) -> list[float]:
         """Probability of content for each node."""
         n, pair = len(page.parents), self.pair
-        own = [(1e-12, 1.0)]  # the page itself is there for its content
-        for words in page.features[1:]:
-            odds = math.exp(max(-20.0, min(20.0, sum(self.words.get(w, 0.0) for w in words))))
+        own = [(0.0, 1.0)]  # the page itself is there for its content
+        same = [0]  # the node whose answer each node has
+        for i, words in enumerate(page.features[1:], 1):
+            known = [self.words[w] for w in words if w in self.words]
+            same.append(i if known else same[page.parents[i]])
+            odds = math.exp(max(-20.0, min(20.0, sum(known))))
             own.append((1 / (1 + odds), odds / (1 + odds)))
+        telling = [i for i in range(1, n) if same[i] == i]
         up, message = [list(x) for x in own], [(1.0, 1.0)] * n
-        for i in range(n - 1, 0, -1):  # children come after their parents
+        for i in reversed(telling):  # children come after their parents
             no, yes = up[i]
             a, b = pair[0][0] * no + pair[0][1] * yes, pair[1][0] * no + pair[1][1] * yes
+            a = min(a, b)  # furniture inside a node is no sign against it: articles hold adverts too
             message[i] = (a / (a + b), b / (a + b))
-            above = up[page.parents[i]]
+            above = up[same[page.parents[i]]]
             no, yes = above[0] * message[i][0], above[1] * message[i][1]
             above[0], above[1] = no / (no + yes), yes / (no + yes)
         belief = [tuple(up[0])] * n
-        for i in range(1, n):
-            parent = belief[page.parents[i]]
+        for i in telling:
+            parent = belief[same[page.parents[i]]]
             no, yes = parent[0] / message[i][0], parent[1] / message[i][1]
             a, b = (no * pair[0][0] + yes * pair[1][0]) * up[i][0], (no * pair[0][1] + yes * pair[1][1]) * up[i][1]
             belief[i] = (a / (a + b), b / (a + b))
-        return [yes for _, yes in belief]
+        return [belief[i][1] for i in same]
 
 
 def page_text(html: str, model: Model) -> str:
