@@ -12,8 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.textbytes import stored
-from featurelake.session import read_table
+from featurelake.session import read_table, scratch_path
 
 BUCKET_BYTES = 1 << 20
 
@@ -24,43 +23,44 @@ def _row_bytes(df: DataFrame):
     return sum(sizes, F.lit(16 * len(df.columns))).cast("long")
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 17, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Put all rows in random order and cut it into shards whose row counts differ by at most one.
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 17, bucket_bytes: int = BUCKET_BYTES,
+                        path: str | None = None) -> DataFrame:
+    """Put all rows in random order and write them as shards whose row counts differ by at most one.
 
-    Returns ``row`` (a struct of all columns), ``shard`` and ``slot`` (the place
-    in the shard, gapless from 0). The bucket of a row follows from a seeded hash
-    of its values, so rows of a hot key spread unless they are equal in every
-    column. Nothing is dropped: NULLs and repeated rows are rows like others, and
-    an empty table gives no rows. With fewer rows than shards some shards stay
-    empty. The shuffled buckets are written before places are counted, so a
-    retried task cannot mix two orders.
+    The shards are Parquet files under ``<path>/shard=<n>/``, each in slot order;
+    large shards take several tasks. Without a ``path`` they go to the shared
+    scratch folder. Returns what was written: ``row`` (a struct of all columns),
+    ``shard`` and ``slot`` (the place in the shard, gapless from 0).
+
+    The bucket of a row follows from a seeded hash of its values, so rows of a hot
+    key spread unless they are equal in every column. Nothing is dropped: NULLs and
+    repeated rows are rows like others, and an empty table gives no rows. With fewer
+    rows than shards some shards stay empty. ``rows`` is read more than once and must
+    give the same rows each time. A task writes whole buckets in one order, so a
+    retried task cannot mix two.
     """
     total = rows.select(F.sum(_row_bytes(rows))).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
     row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
-    scattered = rows.select(row.alias("row"), F.pmod(F.xxhash64(F.lit(seed), row), F.lit(buckets)).alias("bucket"))
-    shuffled = scattered.groupBy("bucket").agg(F.shuffle(F.array_sort(F.collect_list("row")), seed).alias("rows"))
-    placed = stored(shuffled.select("bucket", F.posexplode("rows").alias("place", "row")), "shuffled")
-    ends = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), row), F.lit(buckets)).alias("bucket")
+    ends = rows.select(bucket).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = ends.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
                          F.sum("n").over(Window.partitionBy()).alias("total"))
-    at, n = F.col("start") + F.col("place"), F.col("total")
-    return (placed.join(starts, "bucket")
-            .select("row", F.expr(f"(({shards}L * (start + place + 1) - 1) div total)").cast("int").alias("shard"), at.alias("at"), n.alias("total"))
-            .select("row", "shard", (F.col("at") - F.expr(f"(shard * total) div {shards}")).alias("slot")))
-
-
-def write_shards(placed: DataFrame, path: str) -> None:
-    """Write shuffled rows as Parquet under ``shard=<n>/``, each file in slot order; large shards take several tasks."""
-    (placed.select("row.*", "shard", "slot").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    scattered = rows.select(row.alias("row"), bucket).repartitionByRange("bucket")
+    shuffled = scattered.groupBy("bucket").agg(F.shuffle(F.array_sort(F.collect_list("row")), seed).alias("rows"))
+    placed = (shuffled.select("bucket", F.posexplode("rows").alias("place", "row")).join(F.broadcast(starts), "bucket")
+              .withColumn("shard", F.expr(f"(({shards}L * (start + place + 1) - 1) div total)").cast("int"))
+              .select("row.*", "shard", (F.col("start") + F.col("place") - F.expr(f"(shard * total) div {shards}")).alias("slot")))
+    path = path or scratch_path(rows.sparkSession, "shards")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path).select(row.alias("row"), "shard", "slot")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard and slot of every row of ``documents``, with the shards' row counts at most one apart."""
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return shuffle_into_shards(docs).select("row.*", F.lit("rows").alias("law"), "shard", "slot",
-                                            F.lit(None).cast("int").alias("grown_shard"))
+    """Write ``documents`` as shuffled shards; shard, slot, size and checksum of every row as the shards hold it."""
+    text = F.col("row.text")
+    return shuffle_into_shards(read_table(spark, root, "documents")).select(
+        "row.doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

@@ -148,13 +148,14 @@ def _nested(schema: str) -> str:
 
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.5,
-                    max_loss: float = 0.3, with_text: bool = False) -> DataFrame:
+                    max_loss: float = 0.3, with_text: bool = True) -> DataFrame:
     """One row per document: its measures, ``base_failed`` and ``kept``.
 
     ``base_failed`` holds for texts of fewer than ``min_words`` words or with
     more than ``max_repeat`` of their words in repeated 3-word windows. ``kept``
     is false for those and for texts whose failing lines hold more than
-    ``max_loss`` of the words.
+    ``max_loss`` of the words. ``clean_text`` is the text without failing lines,
+    left out unless ``with_text``.
     """
     out = measure_lines(docs.select("doc_id", "text"), with_text=with_text).select("doc_id", "lines.*")
     base = (out.n_words < min_words) | (out.n_repeat_words > max_repeat * out.n_words)
@@ -166,4 +167,4 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every row of ``documents``."""
-    return judge_documents(read_table(spark, root, "documents"))
+    return judge_documents(read_table(spark, root, "documents")).drop("clean_text")
