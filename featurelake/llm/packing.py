@@ -42,7 +42,9 @@ class _WordIds:
 
     The vocabulary ignores case, splits at white space and drops it, so the ids of
     a text are those of its words in order. It also never joins letters or digits
-    with punctuation, so a word and the punctuation behind it are known apart.
+    with punctuation, so a word and the punctuation behind it are known apart. Only
+    added tokens such as ``<|endoftext|>`` join them and heed case; a word that may
+    hold one is encoded whole, as it stands.
     New parts are encoded many at a time, with the ids of ``MARK`` between them.
     """
 
@@ -54,6 +56,7 @@ class _WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._encode(self.MARK)
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {}
 
@@ -67,8 +70,9 @@ class _WordIds:
             self.parts.clear()
         split = {}
         for word in words - self.known.keys():
-            core = word.lower().rstrip(PUNCTUATION)
-            whole = not core or not core.decode()[-1].isalnum() or self.MARK.encode() in word
+            low = word.lower()
+            core = low.rstrip(PUNCTUATION)
+            whole = not core or not core.decode()[-1].isalnum() or self.MARK.encode() in word or any(token in low for token in self.added)
             split[word] = (word, b"") if whole else (core, word[len(core) :])
         new, size = set(chain.from_iterable(split.values())) - self.parts.keys(), len(self.mark)
         for part in [part for part in new if self.MARK.encode() in part]:
