@@ -285,17 +285,31 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, group_pieces: i
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Tokenise documents and pack their pieces; one row per piece.
+    """Tokenise documents and pack their pieces; one row per piece, with its ``ids``.
 
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that
-    ``TOKENIZER_DIR`` names. The ids of a piece follow from its document, ``start``
-    and ``length``; ``ids_crc32`` checks them. Repeated rows are packed each.
+    ``TOKENIZER_DIR`` names. The ids of a sequence are those of its pieces by
+    ``offset``. Repeated rows are packed each. Only lengths take part in the
+    search for a packing; the ids join their places afterwards.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = stored(tokenize(docs, path, max_tokens, with_ids=False).drop("ids"), "pieces")
-    return pack_pieces(pieces, max_tokens)
+    pieces = stored(tokenize(docs, path, max_tokens).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(pieces.select("_piece", "length"), max_tokens).select("_piece", "sequence_id", "offset")
+    return pieces.join(stored(places, "places"), "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every piece of every row of ``documents`` in packed sequences of at most 4096 tokens."""
-    return pack_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+    """Place, length and checksum of every piece of ``documents`` in packed sequences of at most 4096 tokens.
+
+    Lengths and checksums are those of the packed ids.
+    """
+    packed = pack_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.asarray(piece.values, "<i4") for piece in batch.column("ids")]
+            found = {"length": pa.array([len(x) for x in ids], pa.int64()), "ids_crc32": pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())}
+            names = [name for name in batch.schema.names if name != "ids"]
+            yield pa.RecordBatch.from_arrays([found.get(name, batch.column(name)) for name in names], names)
+
+    return packed.mapInArrow(run, packed.drop("ids").schema)
