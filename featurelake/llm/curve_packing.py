@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.textbytes import blocks, stored, text_column
-from featurelake.llm.token_ids import word_ids
+from featurelake.llm.token_ids import token_ids
 from featurelake.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,18 +72,15 @@ def tokenize_and_place(docs: DataFrame, tokenizer_file: str, end_id: int = END_I
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        directions = token_directions()
+        vocabulary, directions = token_ids(tokenizer_file), token_directions()
         for batch in batches:
             for block in blocks(text_column(batch, "text")):
-                texts = [ids + end for ids in vocabulary.texts(block)]
-                sizes = np.array([len(ids) // 4 for ids in texts])
-                ids = np.frombuffer(b"".join(texts), "<i4")
-                starts = np.concatenate(([0], np.cumsum(sizes)))
+                ids, starts = vocabulary.encode(block, end_id)
+                sizes = np.diff(starts)
                 hashed = (ids.astype(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(18)
                 points = np.add.reduceat(directions[hashed], starts[:-1]) / sizes[:, None]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(block.first, len(texts)),
+                    batch.column("doc_id").slice(block.first, len(sizes)),
                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids)),
                     pa.array(sizes, pa.int64()),
                     pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), DIMENSIONS).cast(pa.list_(pa.float64())),

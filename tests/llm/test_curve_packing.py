@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from featurelake.llm import curve_packing as CP
-from featurelake.llm.token_ids import WordIds
+from featurelake.llm.textbytes import blocks
+from featurelake.llm.token_ids import TokenIds
 
 SCHEMA = "doc_id long, text string, ids string, point int"
 
@@ -24,8 +28,6 @@ def test_hilbert_neighbours_touch(dimensions, bits):
 
 @pytest.mark.parametrize("max_tokens", [64, 4096])
 def test_pieces_rebuild_every_document(spark, max_tokens):
-    from tokenizers import Tokenizer
-
     rng = np.random.default_rng(3)
     tongues = [["river", "stone", "don't", "garden.", "letter,"], ["straße", "Äpfel", "über", "Haus!", "grün"]]
     texts = {k: " ".join(rng.choice(tongues[k % 2], rng.integers(1, 90))) for k in range(60)}
@@ -54,12 +56,13 @@ def test_empty_table(spark):
     assert CP.pack_along_curve(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_word_ids_survive_a_full_memory():
-    from tokenizers import Tokenizer
-
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_ids_equal_the_tokenizers_own(limit):
     path = os.path.join(os.environ["TOKENIZER_DIR"], CP.TOKENIZER)
-    words, tokenizer = WordIds(path, limit=3), Tokenizer.from_file(path)
-    for text in ["one two three.", "three four!", "five one two", "one two six's"]:
-        own = {word.encode() for word in text.split()}
-        words.learn(own)
-        assert {w: words.known[w] for w in own} == {w: np.array(tokenizer.encode(w.decode()).ids, "<u4").tobytes() for w in own}
+    encoder, tokenizer = TokenIds(path, limit), Tokenizer.from_file(path)
+    texts = ["one two three.", "", "don't it's ÉCOLE straße. Ärger!! x́ ␞ y␞z İ ΑΣ", "×. ÷! é. ...", ".", "“x”. ”. a", "A.B. 12:30 one (two) six's",
+             "(end<|endoftext|>), <|startoftext|>x", "a <|ENDOFTEXT|>B.", "one\u00a0two\u3000 three\t\nfour"]
+    for some in [texts, *[[text] for text in texts]]:
+        ids, offsets = encoder.encode(next(blocks(pa.array(some, pa.large_string()))), 7)
+        found = [ids[a:b].tolist() for a, b in pairwise(offsets)]
+        assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in some]
