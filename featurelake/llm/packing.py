@@ -14,8 +14,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm.textbytes import blocks, stored, text_column
+from featurelake.llm.token_ids import ranges, token_ids
 from featurelake.session import read_table
 
-PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENS = 4096
 END_ID = 1
@@ -37,96 +36,30 @@ EFFORT = 10_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
-class _WordIds:
-    """Token ids of words as little-endian unsigned 32-bit integers, kept between tasks of a worker.
-
-    The vocabulary ignores case, splits at white space and drops it, so the ids of
-    a text are those of its words in order. It also never joins letters or digits
-    with punctuation, so a word and the punctuation behind it are known apart. Only
-    added tokens such as ``<|endoftext|>`` join them and heed case; a word that may
-    hold one is encoded whole, as it stands.
-    New parts are encoded many at a time, with the ids of ``MARK`` between them.
-    """
-
-    LIMIT = 600_000
-    MARK = "\u241e"
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self._encode(self.MARK)
-        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: set[bytes]) -> None:
-        """Make the ids of all these words known."""
-        if len(self.known) + len(words) > self.LIMIT:
-            self.known.clear()
-            self.parts.clear()
-        split = {}
-        for word in words - self.known.keys():
-            low = word.lower()
-            core = low.rstrip(PUNCTUATION)
-            whole = not core or not core.decode()[-1].isalnum() or self.MARK.encode() in word or any(token in low for token in self.added)
-            split[word] = (word, b"") if whole else (core, word[len(core) :])
-        new, size = set(chain.from_iterable(split.values())) - self.parts.keys(), len(self.mark)
-        for part in [part for part in new if self.MARK.encode() in part]:
-            self.parts[part] = self._encode(part.decode()).tobytes()
-            new.discard(part)
-        order = list(new)
-        for first in range(0, len(order), 500):
-            some = order[first : first + 500]
-            ids = self._encode("".join(f"{part.decode()} {self.MARK} " for part in some))
-            ends = np.flatnonzero(np.logical_and.reduce([ids[k : len(ids) - size + 1 + k] == self.mark[k] for k in range(size)]))
-            starts = np.concatenate(([0], ends[:-1] + size))
-            self.parts.update(zip(some, [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], strict=True))
-        self.known.update((word, self.parts[core] + self.parts[tail]) for word, (core, tail) in split.items())
-
-
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(path)
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID,
-             with_ids: bool = True) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces of every document: its ids, then ``end_id``, cut only where they exceed ``max_tokens``.
 
-    A NULL or empty text is the single id ``end_id``. ``ids`` is NULL unless ``with_ids``.
+    A NULL or empty text is the single id ``end_id``.
     """
+    names = [field.split()[0] for field in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, end = _word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        step = 4 * max_tokens
+        vocabulary = token_ids(tokenizer_file)
         for batch in batches:
-            texts = text_column(batch, "text")
-            for block in blocks(texts):
-                keys = batch.column(0).slice(block.first, block.last - block.first).to_pylist()
-                whole = block.data.tobytes()
-                docs_words = [whole[a:b].split() for a, b in pairwise(block.offsets.tolist())]
-                vocabulary.learn(set(chain.from_iterable(docs_words)))
-                rows: list[tuple] = []
-                for key, words in zip(keys, docs_words, strict=True):
-                    ids = b"".join(map(vocabulary.known.__getitem__, words)) + end
-                    for piece, at in enumerate(range(0, len(ids), step)):
-                        part = ids[at : at + step]
-                        rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4") if with_ids else None))
-                yield _piece_batch(rows)
+            for block in blocks(text_column(batch, "text")):
+                ids, offsets = vocabulary.encode(block, end_id)
+                pieces = -(-np.diff(offsets) // max_tokens)
+                piece = ranges(np.zeros_like(pieces), pieces)
+                start = piece * max_tokens
+                edges = np.append(np.repeat(offsets[:-1], pieces) + start, offsets[-1])
+                sums = [zlib.crc32(ids[a:b]) for a, b in pairwise(edges.tolist())]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(block.first + np.repeat(np.arange(len(pieces)), pieces))), pa.array(piece, pa.int32()), pa.array(start),
+                    pa.array(np.diff(edges)), pa.array(sums, pa.int64()), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
 
-def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-    names = [field.split()[0] for field in PIECES.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-
 def _best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     """Best-fit decreasing: each length, longest first, goes where it leaves the least room."""
     bins: list[list[int]] = []
