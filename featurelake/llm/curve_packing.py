@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.textbytes import blocks, stored, text_column
-from featurelake.llm.token_ids import token_ids
+from featurelake.llm.token_ids import ranges, token_ids
 from featurelake.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -30,6 +31,7 @@ DIMENSIONS = 3
 BITS = 10
 #: Size of the hashed token vectors before their projection.
 HASHED = 1 << 14
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
 def token_directions(dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -133,7 +135,8 @@ def sequence_ends(total: int, max_tokens: int) -> np.ndarray:
 
 
 def pack_along_curve(docs: DataFrame, tokenizer_file: str | None = None, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Tokenise documents and pack neighbours on the curve; one row per piece, with its ``ids``.
+    """Tokenise documents and pack neighbours on the curve; one row per piece, with its ``ids`` and
+    their checksum.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. ``tokenizer_file``
     defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
@@ -166,28 +169,18 @@ def pack_along_curve(docs: DataFrame, tokenizer_file: str | None = None, max_tok
             ids = batch.column("ids")
             place = np.asarray(ids.offsets)[at] + start
             flat = np.asarray(ids.values)
-            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()),
-                                              pa.array(np.concatenate([flat[a : a + n] for a, n in zip(place, length, strict=True)] or [flat[:0]])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), *map(pa.array, (start, length)), pieces,
-                                              pa.array(sizes[at]), *map(pa.array, (sequence, offset))],
-                                             ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            flat = flat[ranges(place, length)]
+            edges = np.concatenate(([0], np.cumsum(length)))
+            sums = [zlib.crc32(flat[a:b]) for a, b in pairwise(edges.tolist())]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(at)), *map(pa.array, (start, length)), pa.array(sums, pa.int64()), pa.array(sizes[at]),
+                *map(pa.array, (sequence, offset)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat))],
+                [field.split()[0] for field in PIECES.split(", ")])
 
     return placed.drop("point").join(lay_along_curve(placed), "_row").mapInArrow(
-        cut, "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+        cut, PIECES)
 
 
 def documents_along_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Place, length and checksum of every piece of ``documents``, packed with similar documents.
-
-    Lengths and checksums are those of the packed ids.
-    """
-    packed = pack_along_curve(read_table(spark, root, "documents"))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.asarray(piece.values, "<i4") for piece in batch.column("ids")]
-            found = {"length": pa.array([len(x) for x in ids], pa.int64()), "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64())}
-            names = ["ids_crc32" if name == "ids" else name for name in batch.schema.names]
-            yield pa.RecordBatch.from_arrays([found[name] if name in found else batch.column(name) for name in names], names)
-
-    return packed.mapInArrow(digest, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    """Place, length and checksum of every piece of ``documents``, packed with similar documents."""
+    return pack_along_curve(read_table(spark, root, "documents")).drop("ids")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 from itertools import pairwise
 
@@ -37,7 +38,7 @@ def test_pieces_rebuild_every_document(spark, max_tokens):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], CP.TOKENIZER))
     found, sequences, holds = defaultdict(list), defaultdict(int), defaultdict(set)
     for r in sorted(packed, key=lambda r: (r.doc_id, r.start)):
-        assert r.start == len(found[r.doc_id]) and r.length == len(r.ids)
+        assert r.start == len(found[r.doc_id]) and r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4"))
         found[r.doc_id] += r.ids
     assert found == {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, CP.END_ID] for k, t in texts.items()}
     assert all(r.doc_tokens == len(found[r.doc_id]) for r in packed)
