@@ -9,11 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.session import cut_lineage
-
-# Partition-offset tables up to this many rows are broadcast; they have one
-# row per shuffle partition, so the bound holds by construction.
-_MAX_OFFSET_ROWS = 100_000
+# Positions of a source file that are numbered together.
+BLOCK_ROWS = 65_536
 
 
 def project_columns(df: DataFrame, columns: Iterable[str | Column] | None = None,
@@ -93,44 +90,29 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*exprs)
 
 
-def with_row_index(df: DataFrame, order_cols: list[str], name: str = "index",
-                   within: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Dense zero-based index by ``order_cols``, with no gaps or repeats.
+def feature_ids(df: DataFrame, name: str = "index", within: str | None = None) -> DataFrame:
+    """Unique zero-based index by source file (``member``) then row position (``member_row``).
 
-    Distributed two-pass numbering: range-partition and sort by the order
-    columns (a random last key spreads rows that tie, such as identical
-    copies, so no single task holds a hot key), number rows inside each
-    partition, freeze that with a reliable checkpoint, then add each
-    partition's offset from a table with one row per partition. With
-    ``within``, numbering restarts at zero for each value of that column.
+    Counts per file and block of positions give each block its first index; rows are
+    then numbered inside their block. Blocks depend on the data alone, so every
+    evaluation gives the same index, however the input is split. Copies of a row take
+    consecutive indexes. ``within="member"`` restarts at zero in every file.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n > _MAX_OFFSET_ROWS:
-        raise ValueError(f"at most {_MAX_OFFSET_ROWS} partitions can be numbered, got {n}")
-    numbered = (
-        df.withColumn("_tie", F.rand(17))
-        .repartitionByRange(n, *[F.col(c) for c in order_cols], F.col("_tie"))
-        .sortWithinPartitions(*order_cols, "_tie")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    numbered = cut_lineage(numbered)
-    pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    ).fillna(0, subset=["_off"])
-    out = numbered.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + pos)
-    if within is not None:
-        starts = out.groupBy(within).agg(F.min(name).alias("_start"))
-        out = out.join(starts, within).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
-    return out.drop("_tie", "_pid", "_mid", "_off")
-
-
-def feature_ids(df: DataFrame, name: str = "index", within: str | None = None) -> DataFrame:
-    """Unique zero-based index by source file (``member``) then row position."""
-    return with_row_index(df, ["member", "member_row"], name=name, within=within)
+    file, block = F.coalesce("member", F.lit("")), F.floor(F.coalesce("member_row", F.lit(-1)) / BLOCK_ROWS)
+    keyed = df.withColumn("_file", file).withColumn("_block", block)
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keyed.groupBy("_file", "_block").agg(F.count("*").alias("_n"))
+    starts = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    if within is None:
+        # one row for each source file
+        before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+        files = counts.groupBy("_file").agg(F.sum("_n").alias("_n")).select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+        starts = starts.join(files, "_file").withColumn("_start", F.col("_start") + F.col("_first")).drop("_first")
+    elif within != "member":
+        raise ValueError("rows are numbered over all files or within each member")
+    place = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("member_row"))
+    numbered = keyed.withColumn("_place", place).join(starts, ["_file", "_block"])
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns if c != name], (F.col("_start") + F.col("_place") - 1).alias(name))
 
 
 def stringify_columns(df: DataFrame, skip: Iterable[str] = ()) -> DataFrame:

@@ -198,7 +198,7 @@ def test_incremental_conversion_reruns_and_force(spark, data_dir, scratch):
     forced = RL.convert_incremental(spark, root, out=out, force=True).count()
     assert forced == n_places
     # Forced output replaced the file's earlier output instead of adding to it.
-    assert spark.read.parquet(os.path.join(out, "data")).count() == n_places
+    assert RL.converted_rows(spark, out).count() == n_places
 
 
 def test_pending_reasons(spark, data_dir):
