@@ -143,3 +143,13 @@ def intersects_window(geom, xmin: float, ymin: float, xmax: float, ymax: float)
     """
     return _intersects_udf(_col(geom), F.lit(float(xmin)), F.lit(float(ymin)), F.lit(float(xmax)),
                            F.lit(float(ymax)))
+
+
+@arrow_udf(T.BooleanType())
+def _covers_udf(geoms: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+    return pa.array(_shapes.batch_covers(geoms, np.asarray(xs, float), np.asarray(ys, float)))
+
+
+def covers_point(geom, x, y) -> Column:
+    """Whether (x, y) lies in a Polygon or MultiPolygon, edges included; False for other shapes, NULL or junk."""
+    return _covers_udf(_col(geom), _col(x), _col(y))

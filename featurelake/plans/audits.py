@@ -416,8 +416,9 @@ def admin_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     areas = admins.where(F.col("adminlevel").isNotNull() & F.col("bbox").isNotNull()).select(
         F.col("id").alias("admin_id"), "adminlevel", "subtype",
         *[F.col("bbox")[f].alias(f) for f in ("minx", "maxx", "miny", "maxy")])
-    areas = areas.where(RJ._finite("minx", "maxx", "miny", "maxy")
-                        & (F.col("minx") <= F.col("maxx")) & (F.col("miny") <= F.col("maxy")))
+    # comparisons with infinity also leave out NULL and NaN
+    areas = areas.where((F.col("minx") > float("-inf")) & (F.col("minx") <= F.col("maxx")) & (F.col("maxx") < float("inf"))
+                        & (F.col("miny") > float("-inf")) & (F.col("miny") <= F.col("maxy")) & (F.col("maxy") < float("inf")))
     children = areas.select("admin_id", "adminlevel", F.col("minx").alias("x"), F.col("miny").alias("y"),
                             F.col("maxx").alias("cmaxx"), F.col("maxy").alias("cmaxy"))
     parents = areas.select(F.col("admin_id").alias("parent_id"), F.col("adminlevel").alias("parent_level"),
