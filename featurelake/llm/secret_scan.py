@@ -2,8 +2,10 @@
 
 Patterns give certain findings. Every other long token with letters and digits is
 a candidate, which a convolutional network judges from its characters and their
-surroundings. The network learns from labelled findings of the corpus, and its
-threshold is the highest that keeps a set share of known secrets.
+surroundings. The network learns from the values that the patterns find, with the
+keyword before them taken out, and from made-up credentials of well-known formats,
+against web addresses, file names and the like. Its threshold keeps a set
+share of known secrets.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.session import read_table
@@ -26,6 +28,22 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "learned")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+ADDRESS = re.compile(r"[a-z]+://[^\s?]+|[\w.+-]+@[\w.-]+")
+
+# Beginnings of widely used credentials, with the length and characters of what follows.
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+LETTERS = LOWER + LOWER.upper() + DIGITS
+FORMATS = {
+    "github": ("ghp_", 36, LETTERS),
+    "google": ("AIza", 35, LETTERS + "_-"),
+    "stripe": ("sk_live_", 24, LETTERS),
+    "slack": ("xoxb-", 40, DIGITS + LETTERS),
+    "cloud": ("", 40, LETTERS + "+/"),
+    "gitlab": ("glpat-", 20, LETTERS + "_-"),
+    "npm": ("npm_", 36, LETTERS),
+    "web token": ("eyJ", 60, LETTERS + "_-"),
+    "key body": ("MII", 61, LETTERS + "+/"),
+}
 
 WIDTH, CONTEXT = 64, 16
 FILTERS, REACH, CHANNELS = 16, 5, 8
@@ -57,6 +75,11 @@ def _candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     return [(a, b) for a, b in spans if not any(a < end and start < b for start, _, end in taken)]
 
 
+def _places(start: int, end: int) -> list[int]:
+    """Where windows begin that together see a whole candidate and what stands around it."""
+    return list(range(start, max(start + 1, end - CONTEXT), (WIDTH - CONTEXT) // 2))
+
+
 def _windows(cases: list[tuple[str, int, int]]) -> np.ndarray:
     """Character codes of each candidate with its context, in windows of fixed width; the candidate starts at ``CONTEXT``."""
     out = np.zeros((len(cases), WIDTH), np.int64)
@@ -75,11 +98,12 @@ def _forward(net: Network, windows: np.ndarray) -> tuple[np.ndarray, ...]:
     return patches, best, pooled, 1 / (1 + np.exp(-(pooled @ net.output[:-1] + net.output[-1])))
 
 
-def train_network(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int = 400, seed: int = 5) -> Network | None:
+def train_network(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, alarms: float = 0.002, steps: int = 400, seed: int = 5) -> Network | None:
     """Fit the network to labelled windows; a quarter of them calibrates the threshold.
 
-    The threshold is the highest that finds at least ``recall`` of the held-back
-    secrets. None when either class has fewer than eight cases.
+    The threshold finds at least ``recall`` of the held-back secrets. Where that leaves
+    a choice, it is the lowest with false alarms on at most a share ``alarms`` of the
+    rest, so that unknown formats are found too. None when either class has fewer than eight cases.
     """
     if min(labels.sum(), (~labels).sum()) < 8:
         return None
@@ -107,17 +131,55 @@ def train_network(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98,
             m[1] += 0.01 * (g * g - m[1])
             w -= 0.01 * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
     chances = _forward(Network(*weights, 0.5), windows[held])[-1]
-    return Network(*weights, float(np.quantile(chances[labels[held]], 1 - recall, method="lower")))
+    least = np.quantile(chances[labels[held]], 1 - recall, method="lower")
+    quiet = np.quantile(chances[~labels[held]], 1 - alarms, method="higher") if not labels[held].all() else least
+    return Network(*weights, float(min(least, max(quiet, 0.5))))
+
+
+def made_up_tokens(rng: np.random.Generator, words: np.ndarray, secret: bool, formats: list[str] | None = None) -> str:
+    """A random credential of one of the formats, or a harmless name of words and numbers."""
+    if secret:
+        start, size, characters = FORMATS[str(rng.choice(formats or list(FORMATS)))]
+        return start + "".join(rng.choice(list(characters), size))
+    some, number, join = list(rng.choice(words, rng.integers(2, 6))), str(rng.integers(1, 10 ** rng.integers(1, 9))), str(rng.choice(list("-_/")))
+    if rng.random() < 0.2:  # such as a name with a date and time
+        some = [some[0], *map(str, rng.integers(1, 10**6, 3))]
+    if rng.random() < 0.3:
+        some = [word.title() for word in some]
+        join = "" if rng.random() < 0.5 else join
+    some.insert(rng.integers(len(some) + 1), number)
+    return join.join(some)
+
+
+def labelled_windows(secrets: list[str], harmless: list[str], texts: list[str], cases: int, formats: list[str] | None = None, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Windows over known and made-up tokens, each set into a piece of plain text, and their labels.
+
+    Half of each kind is made up, all of it where the corpus gives no examples.
+    """
+    rng = np.random.default_rng(seed)
+    words = np.array(sorted({word for text in texts for word in re.findall("[a-z]{2,12}", text)}) or ["file", "page", "image", "report", "version", "item"])
+    windows, labels = [], []
+    for known, label in ((secrets, True), (harmless, False)):
+        for case in range(cases):
+            token = known[rng.integers(len(known))] if known and case % 2 else made_up_tokens(rng, words, label, formats)
+            if label and case % 3 == 0:  # formats that are not listed may be shorter
+                token = token[: rng.integers(18, 40)]
+            text = texts[rng.integers(len(texts))] if texts else ""
+            before = text[: len(text) // 2] + str(rng.choice([" ", "\n", "'", '"', "=", ": ", "("]))
+            places = _places(len(before), len(before) + len(token))
+            windows.append((before + token + " " + text[len(text) // 2 :], int(rng.choice(places)), 0))
+            labels.append(label)
+    return _windows(windows), np.array(labels, bool)
 
 
 def learn_secrets(docs: DataFrame, rows: int = 20_000, cases: int = 2_000) -> Network | None:
-    """Train on findings of at most ``rows`` documents (those with the least hash of ``doc_id``).
+    """Train on about ``rows`` documents, those with the least hash of ``doc_id`` and ``text``.
 
-    Pattern findings are the labelled secrets; long tokens that no pattern
-    touches, card and phone numbers among them, are the labelled rest. At most
-    ``cases`` of each are used.
+    At most ``cases`` secrets, harmless tokens (parts of web and mail addresses) and
+    pieces of plain text are taken from them.
     """
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(3), "doc_id"), "doc_id").limit(rows)
+    key = F.xxhash64(F.lit(3), "doc_id", "text")
+    last = docs.select(key.alias("key")).orderBy("key").limit(rows).agg(F.max("key")).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,15 +187,37 @@ def learn_secrets(docs: DataFrame, rows: int = 20_000, cases: int = 2_000) -> Ne
             for value in batch.column(0):
                 text = value.as_py()
                 sure = pattern_findings(text)
-                found += [(True, w.astype(np.uint8).tobytes()) for w in _windows([(text, a, b) for a, _, b in sure])]
-                rest = [m.span() for m in re.finditer(r"[^\s]{12,}", text) if not any(m.start() < e and s < m.end() for s, _, e in sure)]
-                found += [(False, w.astype(np.uint8).tobytes()) for w in _windows([(text, a, b) for a, b in rest[:50]])]
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.bool_()), pa.array([w for _, w in found], pa.binary())], ["label", "window"])
-
-    found = docs.join(chosen, "doc_id", "left_semi").select("text").where("text IS NOT NULL").mapInArrow(run, "label boolean, window binary").distinct()
-    kept = [row for label in (True, False) for row in found.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(cases).collect()]
-    windows = np.array([np.frombuffer(row["window"], np.uint8) for row in kept], np.int64).reshape(len(kept), WIDTH)
-    return train_network(windows, np.array([row["label"] for row in kept], bool))
+                for start, kind, end in sure:
+                    found.append(("secret", ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]))
+                for address in ADDRESS.finditer(text):
+                    found += [("harmless", address[0][a:b]) for a, b in _candidates(address[0], pattern_findings(address[0]))]
+                if not sure and not _candidates(text, sure):
+                    middle = len(text) // 2
+                    found.append(("text", text[max(0, middle - WIDTH) : middle + WIDTH]))
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([w for _, w in found], pa.string())], ["kind", "example"])
+
+    # a share of the documents goes to the tasks that hold them, so no text is shuffled
+    found = docs.where(key <= F.lit(last)).where("text IS NOT NULL").select("text").mapInArrow(run, "kind string, example string").distinct()
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("example"), "example")
+    kept = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= cases).orderBy("kind", "place").collect()
+    secrets, harmless, texts = ([row.example for row in kept if row.kind == kind] for kind in ("secret", "harmless", "text"))
+    return train_network(*labelled_windows(secrets, harmless, texts, cases))
+
+
+def learned_findings(text: str, candidates: list[tuple[int, int]], network: Network) -> list[tuple[int, int]]:
+    """The candidates that the network takes for secrets, by the mean over each one's windows."""
+    kept = []
+    for first in range(0, len(candidates), 500):
+        some = candidates[first : first + 500]
+        places = [_places(a, b) for a, b in some]
+        chance = np.concatenate([_forward(network, _windows(part))[-1] for part in _parts([(text, at, 0) for own in places for at in own])])
+        mean = np.add.reduceat(chance, np.cumsum([0, *map(len, places[:-1])])) / [len(own) for own in places]
+        kept += [span for span, p in zip(some, mean, strict=True) if p >= network.threshold]
+    return kept
+
+
+def _parts(cases: list, size: int = 1000) -> list[list]:
+    return [cases[at : at + size] for at in range(0, len(cases), size)]
 
 
 def scan_secrets(docs: DataFrame, network: Network | None, text: str = "text", mask: str | None = None) -> DataFrame:
@@ -157,13 +241,9 @@ def scan_secrets(docs: DataFrame, network: Network | None, text: str = "text", m
             base = [pattern_findings(value.as_py() or "") for value in texts]
             extra: list[list[tuple[int, int, int]]] = [[] for _ in base]
             if network is not None:
-                cases = [(i, a, b) for i, value in enumerate(texts) for a, b in _candidates(value.as_py() or "", base[i])]
-                for first in range(0, len(cases), 1000):
-                    some = cases[first : first + 1000]
-                    chance = _forward(network, _windows([(texts[i].as_py(), a, b) for i, a, b in some]))[-1]
-                    for (i, a, b), p in zip(some, chance, strict=True):
-                        if p >= network.threshold:
-                            extra[i].append((a, 3, b))
+                for i, value in enumerate(texts):
+                    text = value.as_py() or ""
+                    extra[i] = [(a, 3, b) for a, b in learned_findings(text, _candidates(text, base[i]), network)]
             rows = []
             for value, sure, more in zip(texts, base, extra, strict=True):
                 every, redacted = sorted(sure + more), value.as_py()
