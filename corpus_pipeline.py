@@ -22,8 +22,23 @@ from featurelake.session import read_table
 MASK = "[removed]"
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document under a key of its own: ids may be missing, or shared by different texts."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+
+
+def _as_documents(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_key").alias("doc_id"), "text")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; texts that are NULL, empty or without letters go."""
+    """Keep documents whose language can be told; texts that are NULL, empty or without letters go.
+
+    Where no document names its language, none can be learned, and every text with a
+    letter stays.
+    """
+    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     judged = identify_language(docs.select(row, "text"), language_profiles(docs))
     return judged.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")
@@ -32,16 +47,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-copies (5-word shingles, similarity of at least 0.8).
 
-    Repeated rows leave one; rows without a ``doc_id`` are only compared with equal rows.
+    Rows with the same ``doc_id`` and text leave one.
     """
-    copies = near_copy_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    keyed = _keyed(docs)
+    copies = near_copy_groups(_as_documents(keyed)).where("NOT kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a ``benchmark`` item."""
-    found = contamination(docs, read_table(spark, root, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = contamination(_as_documents(keyed), read_table(spark, root, "benchmark")).where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
