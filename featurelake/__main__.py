@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from featurelake.plans import addresses, audits, convert, exports, matching, release
+from featurelake.plans import addresses, audits, convert, exports, matching, release, roads
 from featurelake.session import build_session
 
-MODULES = (convert, addresses, audits, exports, matching, release)
+MODULES = (convert, addresses, audits, exports, matching, release, roads)
 # Options that a job takes if it has a parameter of that name.
 OPTIONS = {
     "types": {"nargs": "+", "help": "types to convert, such as place segment"},
@@ -22,6 +22,7 @@ OPTIONS = {
     "window": {"nargs": 4, "type": float, "metavar": ("XMIN", "YMIN", "XMAX", "YMAX")},
     "country": {"help": "country code of the addresses to keep"},
     "later": {"help": "folder of the later release's tables"},
+    "category": {"help": "main category of the places to start from"},
     "reach": {"type": float, "help": "greatest distance of a match in degrees"},
 }
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.functions import geometry as G
 from featurelake.session import cut_lineage
 
 #: Points that a cell holds before it is split, and how often it can be split.
@@ -23,6 +24,12 @@ _SPLIT = 4
 _SLACK = 1 + 1e-9
 
 
+def located_points(features: DataFrame) -> DataFrame:
+    """``id``, ``x`` and ``y`` of features whose ``geometry`` is a Point with finite coordinates."""
+    at = features.select("id", G.point_xy("geometry").alias("at")).select("id", "at.x", "at.y")
+    return at.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")) & ~F.isnan("x") & ~F.isnan("y"))
+
+
 def _cell(axis: str, level: int) -> Column:
     """Cell number on a level; scaling by powers of two is exact, so cells nest exactly."""
     return F.floor(F.col(axis) * float(_SPLIT**level)).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
 from featurelake.operators.dedup import latest_versions
-from featurelake.operators.nearest import nearest_within
+from featurelake.operators.nearest import located_points, nearest_within
 from featurelake.operators.rangejoin import points_in_boxes
 from featurelake.session import read_table
 
@@ -21,12 +21,6 @@ def _current(spark: SparkSession, root: str, *tables: str) -> DataFrame:
     return latest_versions(every).select("id", "geometry")
 
 
-def _points(features: DataFrame) -> DataFrame:
-    """``id``, ``x`` and ``y`` of features whose geometry is a Point with finite coordinates."""
-    at = features.select("id", G.point_xy("geometry").alias("at")).select("id", "at.x", "at.y")
-    return at.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")) & ~F.isnan("x") & ~F.isnan("y"))
-
-
 def place_address_match(spark: SparkSession, root: str, reach: float = 0.001) -> DataFrame:
     """The located address nearest to each place, at most ``reach`` degrees away.
 
@@ -34,7 +28,7 @@ def place_address_match(spark: SparkSession, root: str, reach: float = 0.001) ->
     reach. Only current rows count, and flats at one point go by their least id.
     """
     places = _current(spark, root, "places")
-    near = nearest_within(_points(places), _points(_current(spark, root, "addresses", "city_addresses")), reach)
+    near = nearest_within(located_points(places), located_points(_current(spark, root, "addresses", "city_addresses")), reach)
     return places.select(F.col("id").alias("place_id")).join(
         near.select(F.col("place").alias("place_id"), F.col("point").alias("address_id"), "distance"), "place_id", "left")
 
@@ -46,7 +40,7 @@ def addresses_in_buildings(spark: SparkSession, root: str) -> DataFrame:
     decides. Courtyards are outside and walls are inside. Addresses that share a point
     are tested once.
     """
-    addresses = _points(_current(spark, root, "addresses", "city_addresses"))
+    addresses = located_points(_current(spark, root, "addresses", "city_addresses"))
     shapes = _current(spark, root, "buildings").withColumnRenamed("id", "building_id")
     boxes = shapes.select("*", G.envelope("geometry").alias("box")).select("building_id", "geometry", "box.*")
     spots = addresses.select("x", "y").distinct()

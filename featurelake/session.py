@@ -74,6 +74,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_and_reread(df: DataFrame, name: str) -> DataFrame:
+    """Cut lineage through Parquet files in the shared folder.
+
+    Unlike a checkpoint, the result has the size of its files. Loops need that: a
+    checkpoint inherits its plan's estimated size, which joins multiply every time.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of feature table ``name`` inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
