@@ -23,7 +23,11 @@ from featurelake.session import read_table
 
 BLOCKS = frozenset("""address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-HIDDEN = frozenset("head script style template noscript iframe svg select button textarea object".split())
+HIDDEN = frozenset("head title script style template noscript iframe svg select button textarea object".split())
+#: Elements that stand in a page's head; any other one, or text, begins the body even if the head wasn't closed.
+IN_HEAD = frozenset("html head title base link meta script style template noscript".split())
+#: A class name with one of these words tells how an element is set up and not what it holds: has-menu, comments-open.
+STATES = frozenset("has no with without open opened closed enabled disabled".split())
 #: Tags that say where a text belongs; the others stand in content and furniture alike and follow their parent.
 TELLING = frozenset("address article aside dialog footer form header main menu nav section".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -35,7 +39,9 @@ CONTENT = ("article", "main", "div content", "div post", "div entry content", "d
 FURNITURE = ("nav", "header", "footer", "aside", "form", "div ad", "div ads", "div advert", "div advertisement", "div banner", "div sponsored", "div promo",
              "div sidebar", "div menu", "ul menu", "div navigation", "div cookie", "div consent", "div notice", "div comments", "div comment",
              "section comments", "ol comment list", "div reply", "div share", "div social", "div related", "div breadcrumb", "div newsletter",
-             "div subscribe", "div footer", "div header", "div popup", "div login", "div search", "div widget", "div copyright")
+             "div subscribe", "div footer", "div header", "div popup", "div login", "div search", "div widget", "div copyright",
+             "div navbar", "div nav", "ul nav", "div topbar", "div toolbar", "div gdpr", "div cookies", "div privacy", "div modal", "div disqus thread",
+             "div disqus", "div respond", "div discussion", "div sponsor", "div adsense", "div pagination", "div pager", "div breadcrumbs", "div masthead")
 
 
 class Page(HTMLParser):
@@ -56,6 +62,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self.hidden.clear()
+        elif tag not in IN_HEAD and "head" in self.hidden:
+            self.hidden.remove("head")
         if tag in HIDDEN:
             self.hidden.append(tag)
         elif tag == "br":
@@ -70,7 +78,8 @@ class Page(HTMLParser):
             if name in ("ul", "ol", "dl", "table") or name not in ("p", "li", "dt", "dd", "td", "th"):
                 break
         if tag not in VOID:
-            words = [word for key, value in attrs if key in ("class", "id", "role") for word in re.findall(r"[a-z]+", (value or "").lower())]
+            names = [re.findall(r"[a-z]+", name) for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+            words = [word for name in names if STATES.isdisjoint(name) for word in name]
             self.parents.append(self.open[-1][1])
             self.features.append((*[f"<{tag}>"] * (tag in TELLING), *dict.fromkeys(words)))
             self.open.append((tag, len(self.parents) - 1))
@@ -90,6 +99,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.texts[-1][1].append(data)
 

@@ -96,7 +96,8 @@ def _judge(block: Block, with_text: bool) -> dict[str, np.ndarray | list]:
         at = text.find(phrase.encode())
         while at >= 0:
             line = int(np.searchsorted(cuts, at, "right")) - 1
-            bad[line] |= n[line] <= BOILERPLATE_WORDS
+            inside = at + len(phrase) <= cuts[line + 1]  # texts lie end to end: a phrase may not run into the next one
+            bad[line] |= inside & (n[line] <= BOILERPLATE_WORDS)
             at = text.find(phrase.encode(), at + 1)
     bad &= filled
 
