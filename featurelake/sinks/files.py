@@ -3,6 +3,7 @@ partitioned layouts."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export back with every column as text."""
-    return (spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false")
-            .option("multiLine", "true").csv(path))
+    """Read a CSV export back with every column as text; empty text stays apart from NULL."""
+    empty = uuid.uuid4().hex  # read in place of quoted empty text, which would become NULL
+    rows = (spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false")
+            .option("multiLine", "true").option("emptyValue", empty).csv(path))
+    return rows.replace(empty, "")
 
 
 def zorder_key(x, y, bits: int = 16):

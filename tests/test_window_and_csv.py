@@ -26,8 +26,8 @@ def test_half_null_bbox_is_kept_and_row_groups_are_skipped(spark, scratch):
     assert "LessThanOrEqual(bbox.minx" in scan
 
 
-def test_csv_keeps_outer_spaces_and_newlines(spark, scratch):
-    rows = [(1, " a "), (2, "two\nlines"), (3, 'quote " and, comma'), (4, "\ttab")]
+def test_csv_keeps_outer_spaces_newlines_and_empty_text(spark, scratch):
+    rows = [(1, " a "), (2, "two\nlines"), (3, 'quote " and, comma'), (4, "\ttab"), (5, ""), (6, None)]
     write_csv(spark.createDataFrame(rows, "id int, text string"), f"{scratch}/c")
     back = read_csv_text(spark, f"{scratch}/c").select(F.col("id").cast("int"), "text").collect()
     assert sorted(tuple(r) for r in back) == rows
