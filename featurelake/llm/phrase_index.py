@@ -73,18 +73,31 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack:
 
     def windows(c: Column) -> Column:
         size = F.least(F.size(c.item_words), F.lit(window))
-        last = F.least(F.size(c.item_words) - size, F.size(words) - size - c["shift"])
-        first = F.greatest(F.lit(0), -c["shift"])
+        last = F.least(F.size(c.item_words) - size, F.size(words) - size - c["shift"] + slack)
+        first = F.greatest(F.lit(0), -c["shift"] - slack)
         starts = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
         def judged(s: Column) -> Column:
             own, place = F.slice(c.item_words, s + 1, size), c["shift"] + s
             exact = F.slice(words, place + 1, size) == own
-            begin = F.greatest(place - slack, F.lit(0))
-            near = F.size(F.array_except(own, F.slice(words, begin + 1, place + size + slack - begin))) == 0
-            return F.struct(c.item_id.alias("item_id"), place.alias("place"), size.alias("size"), exact.alias("exact"),
-                            (exact | near if slack else exact).alias("_found"))
+            return F.struct(c.item_id.alias("item_id"), place.alias("place"), size.alias("size"), exact.alias("exact"), exact.alias("_found"))
 
+        def judged_near(s: Column, moved: int) -> Column:
+            own, place = F.slice(c.item_words, s + 1, size), c["shift"] + s + moved
+            inside = (place >= 0) & (place + size <= F.size(words))
+
+            def stands_near(j: Column) -> Column:
+                begin = F.greatest(place + j - slack, F.lit(0))
+                return F.array_contains(F.slice(words, begin + 1, F.greatest(place + j + slack + 1 - begin, F.lit(0))), F.get(own, j))
+
+            exact = F.slice(words, F.greatest(place, F.lit(0)) + 1, size) == own
+            return F.when(inside & F.forall(F.sequence(F.lit(0), size - 1), stands_near), F.struct(
+                c.item_id.alias("item_id"), place.alias("place"), size.alias("size"), exact.alias("exact"), F.lit(True).alias("_found")))
+
+        if slack:
+            # The rarest term may itself stand off its place, so the nearest shift that fits counts.
+            moves = sorted(range(-slack, slack + 1), key=abs)
+            return F.filter(F.transform(starts, lambda s: F.coalesce(*[judged_near(s, d) for d in moves])), lambda m: m.isNotNull())
         return F.filter(F.transform(starts, judged), lambda m: m["_found"])
 
     matches = F.when(F.col("candidates").isNotNull(), F.flatten(F.transform("candidates", windows)))
