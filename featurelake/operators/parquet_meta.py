@@ -8,6 +8,7 @@ pages are never read and the driver sees no file contents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,12 @@ def _metadata(path: str):
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    uri = path if ("://" in path and not path.startswith("file:")) else "file://" + _plain(path).replace("//", "/")
-    fs, inner = pafs.FileSystem.from_uri(uri)
+    scheme, found, rest = path.partition("://")
+    if found and scheme != "file":
+        # Hadoop's names for S3 are unknown to Arrow, and its paths are not escaped.
+        fs, inner = pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{quote(rest)}")
+    else:
+        fs, inner = pafs.LocalFileSystem(), _plain(path)
     with fs.open_input_file(inner) as fh:
         pf = pq.ParquetFile(fh)
         return pf.metadata, pf.schema_arrow

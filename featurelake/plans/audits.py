@@ -54,10 +54,10 @@ def latest_feature_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_places(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Good place rows to ``places_valid``, failed rows with their reason to ``places_quarantine``."""
+    """Good place rows to the table ``places``, failed rows with their reason to ``places_quarantine``."""
     checked = V.validate_places(_t(spark, root, "places"))
     base = out or scratch_path(spark, "places_validation")
-    good = materialize_table(checked.where(F.col("ok")).drop("ok", "reason"), "places_valid", path=base + "/valid")
+    good = materialize_table(checked.where(F.col("ok")).drop("ok", "reason"), "places", path=base + "/valid")
     bad = materialize_table(checked.where(~F.col("ok")).drop("ok"), "places_quarantine", path=base + "/quarantine")
     return good.select("member", "member_row", "id", F.lit(True).alias("ok"),
                        F.lit(None).cast("string").alias("reason")).unionByName(

@@ -1,4 +1,5 @@
-"""Jobs that match features by where they lie: places to addresses, addresses to buildings."""
+"""Jobs that match features: places to addresses, addresses to buildings, written addresses to a register;
+and the places that a map shows."""
 
 from __future__ import annotations
 
@@ -7,18 +8,20 @@ from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
 from featurelake.operators.dedup import latest_versions
+from featurelake.operators.fuzzy import match_written_addresses
 from featurelake.operators.nearest import located_points, nearest_within
 from featurelake.operators.rangejoin import points_in_boxes
-from featurelake.session import read_table
+from featurelake.operators.tiles import write_tiles
+from featurelake.session import read_table, scratch_path
 
 
-def _current(spark: SparkSession, root: str, *tables: str) -> DataFrame:
-    """The current geometry of every id over one or more tables."""
-    rows = [read_table(spark, root, table).select("id", "version", "member", "member_row", "geometry") for table in tables]
+def _current(spark: SparkSession, root: str, *tables: str, more: tuple[str, ...] = ()) -> DataFrame:
+    """The current geometry, and ``more`` columns, of every id over one or more tables."""
+    rows = [read_table(spark, root, table).select("id", "version", "member", "member_row", "geometry", *more) for table in tables]
     every = rows[0]
-    for more in rows[1:]:
-        every = every.unionByName(more)
-    return latest_versions(every).select("id", "geometry")
+    for other in rows[1:]:
+        every = every.unionByName(other)
+    return latest_versions(every).select("id", "geometry", *more)
 
 
 def place_address_match(spark: SparkSession, root: str, reach: float = 0.001) -> DataFrame:
@@ -46,3 +49,31 @@ def addresses_in_buildings(spark: SparkSession, root: str) -> DataFrame:
     spots = addresses.select("x", "y").distinct()
     inside = points_in_boxes(spots, boxes).where(G.covers_point("geometry", "x", "y")).select("x", "y", "building_id")
     return addresses.join(inside, ["x", "y"], "left").select(F.col("id").alias("address_id"), "building_id")
+
+
+def address_register(spark: SparkSession, root: str) -> DataFrame:
+    """Current addresses as text; ``x`` and ``y`` are NULL where an address isn't located."""
+    rows = _current(spark, root, "addresses", "city_addresses", more=("number", "street", "postcode", "country"))
+    return rows.drop("geometry").join(located_points(rows), "id", "left")
+
+
+def geocode_addresses(spark: SparkSession, root: str, entries: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Coordinates for a list of written addresses, spelling mistakes in the street allowed.
+
+    ``entries`` has ``entry_id``, ``line`` (number and street), ``postcode`` and
+    ``country``. Only located addresses count.
+    """
+    return match_written_addresses(entries, address_register(spark, root).where("x IS NOT NULL"), max_edits)
+
+
+def place_map_tiles(spark: SparkSession, root: str, out: str | None = None, zooms: range = range(15), per_tile: int = 10) -> DataFrame:
+    """The places that a web map shows in each tile at each zoom, those of the highest confidence first.
+
+    Written to ``out`` (a new folder in the shared scratch storage by default) so that
+    one tile is read without the others.
+    """
+    rows = _current(spark, root, "places", more=("names", "confidence"))
+    name = F.try_element_at(F.get(F.try_element_at("names", F.lit("common")), 0), F.lit("value"))
+    points = located_points(rows).join(rows.select("id", F.col("confidence").alias("score"), name.alias("name")), "id")
+    tiles = write_tiles(points, out or scratch_path(spark, "map_tiles"), zooms, per_tile)
+    return tiles.select("zoom", F.col("id").alias("place_id"), "x", "y", "rank", "name")

@@ -60,7 +60,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
+    """Strip a ``file:`` scheme so Python file APIs can open the path; other stores are refused."""
+    if "://" in path and not path.startswith("file:"):
+        raise ValueError(f"{path}: this format needs a folder that every executor has mounted")
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):

@@ -31,14 +31,22 @@ def write_parquet(df: DataFrame, path: str, row_group_rows: int = ROW_GROUP_ROWS
 
 
 def materialize_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite") -> DataFrame:
-    """Store a result as a named table (Parquet at ``path`` when given) and return the stored table."""
+    """Store a result as a named table (Parquet at ``path`` when given) and return the stored table.
+
+    An earlier table of that name goes only when the new one is complete, so a failed
+    write leaves it as it was, unless ``path`` is the folder that it lies in.
+    """
     spark = df.sparkSession
     writer = df.write.mode(mode).format("parquet")
     if path is not None:
         writer = writer.option("path", path)
-    if mode == "overwrite":
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    writer.saveAsTable(name)
+    if mode != "overwrite":
+        writer.saveAsTable(name)
+        return spark.table(name)
+    new = f"{name}_{uuid.uuid4().hex[:12]}"
+    writer.saveAsTable(new)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"ALTER TABLE `{new}` RENAME TO `{name}`")
     return spark.table(name)
 
 

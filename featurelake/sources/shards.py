@@ -275,12 +275,11 @@ class _ShardWriter(DataSourceArrowWriter):
         if not self.overwrite and existing:
             last = os.path.basename(existing[-1])
             start = int(re.search(r"_(\d+)\.", last[len(self.prefix):]).group(1)) + 1
-        written = 0
-        for i, m in enumerate(staged):
-            os.replace(m.path, os.path.join(self.path, f"{self.prefix}_{start + i:03d}.{self.ext}"))
-            written += 1
+        written = [os.path.join(self.path, f"{self.prefix}_{start + i:03d}.{self.ext}") for i in range(len(staged))]
+        for m, target in zip(staged, written):
+            os.replace(m.path, target)
         if self.overwrite:
-            for old in existing[written:]:
+            for old in set(existing) - set(written):
                 tmp = old + f".{self.job}.tmp"
                 self._empty_shard(tmp)
                 os.replace(tmp, old)

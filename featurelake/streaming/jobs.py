@@ -40,13 +40,16 @@ def _run(writer, until_idle: bool = True):
 
 
 def stream_convert_members(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
-                           until_idle: bool = True):
-    """Flat places conversion of each arriving file, appended to ``out`` exactly once."""
+                           table: str | None = "places", until_idle: bool = True):
+    """Flat places conversion of each arriving file, appended to ``out`` exactly once; ``table`` names it."""
     rows = arriving_files(spark, landing, schema)
     flat = flat_features(rows, THEMES["place"])
     ordered = flat.select("member", "member_row", *[c for c in flat.columns if c not in ("member", "member_row")])
     writer = ordered.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return _run(writer, until_idle)
+    query = _run(writer, until_idle)
+    if table and until_idle:
+        _register_table(spark, table, out)
+    return query
 
 
 def _register_table(spark: SparkSession, table: str, path: str):
@@ -90,6 +93,10 @@ def stream_latest_places(spark: SparkSession, landing: str, schema: T.StructType
     return _run(writer, until_idle)
 
 
+#: Columns of the table that ``stream_window_counts`` keeps.
+WINDOW_COUNTS = "subtype string, n bigint"
+
+
 def stream_window_counts(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                          window=S.DEFAULT_WINDOW, until_idle: bool = True):
     """Running counts per subtype of arriving segments that meet the rectangle.

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from featurelake.operators import dedup as D
 from featurelake.operators import parquet_meta as PM
 from featurelake.plans import addresses as A
 from featurelake.plans import exports as EX
@@ -244,3 +245,40 @@ def test_command_line_lists_jobs():
 
     names = jobs()
     assert {"convert_places", "extract_addresses_located", "extract_window_segments", "pending_members"} <= set(names)
+
+
+def test_failed_write_keeps_the_earlier_table(spark, scratch):
+    name = "kept_table"
+    K.materialize_table(spark.range(3).toDF("id"), name, path=scratch + "/first")
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        K.materialize_table(broken, name, path=scratch + "/second")
+    assert spark.table(name).count() == 3
+    # A table can be replaced by what was read from it.
+    assert K.materialize_table(spark.table(name).where("id > 0"), name, path=scratch + "/third").count() == 2
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_overwrite_leaves_no_row_behind_a_gap_in_the_numbering(spark, scratch):
+    df = spark.range(4).toDF("id")
+    shards.write_sqlite_shards(df.repartition(1), scratch, table="t")
+    os.rename(f"{scratch}/t_000.db", f"{scratch}/t_001.db")
+    shards.write_sqlite_shards(df.where("id = 0").coalesce(1), scratch, table="t")
+    assert [r.id for r in shards.read_sqlite_shards(spark, scratch, table="t").collect()] == [0]
+
+
+def test_shards_refuse_stores_that_are_not_mounted(spark):
+    with pytest.raises(ValueError, match="mounted"):
+        shards.write_sqlite_shards(spark.range(1), "hdfs://nowhere/shards")
+
+
+def test_footers_of_files_with_odd_names(spark, scratch):
+    folder = f"{scratch}/a b%2Fc"
+    spark.range(5).coalesce(1).write.parquet(folder)
+    rows = PM.file_profile(PM.list_parquet_files(spark, scratch)).collect()
+    assert [r.rows for r in rows] == [5] and os.path.exists(rows[0].file)
+
+
+def test_keyed_table_without_rows_can_be_read(spark, scratch):
+    D.upsert_keyed(spark.createDataFrame([], "subtype string, n bigint"), scratch + "/counts", key="subtype", order=("n",))
+    assert D.read_keyed(spark, scratch + "/counts", "subtype string, n bigint").collect() == []
