@@ -40,7 +40,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    judged = identify_language(docs.select(row, "text"), language_profiles(docs))
+    judged = identify_language(docs.select(row), language_profiles(docs), text="row.text")
     return judged.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")
 
 

@@ -113,19 +113,16 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: st
     no profile was learned get ``und`` with score 0. Equal distances go to the
     first language by name.
     """
-    position = len(docs.columns)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judge = _Judge(profiles, size)
-        for batch in batches:
-            found = [judge(value.as_py()) for value in batch.column(position)]
-            language = pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()),
-                                                   pa.array([x for _, x in found], pa.float64())], ["lang_pred", "score"])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:position], language], [*batch.schema.names[:position], "language"])
-
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.select("*", docs[text].alias("language")).mapInArrow(
-        run, ", ".join([*fields, "language struct<lang_pred:string, score:double>"]))
+        for texts in batches:
+            found = [judge(value.as_py()) for value in texts]
+            yield pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()),
+                                              pa.array([x for _, x in found], pa.float64())], ["lang_pred", "score"])
+
+    judged = F.arrow_udf(run, "lang_pred string, score double", F.ArrowUDFType.SCALAR_ITER)
+    return docs.select("*", judged(docs[text]).alias("language"))
 
 
 def held_out(key: str = "doc_id", folds: int = 4, fold: int = 2):

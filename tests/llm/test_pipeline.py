@@ -54,3 +54,9 @@ def test_whole_pipeline(spark, scratch):
     kept = {r.doc_id for r in packed}
     assert kept - {20, 50} == {*range(21, 40), 51, 53} and len(kept & {20, 50}) == 1
     assert sum(r.doc_id == 53 for r in packed) > 1
+
+
+def test_only_texts_leave_the_jvm_to_tell_languages(spark, capsys):
+    CP.keep_identified(spark, _docs(spark, [(i, _prose(i), "en") for i in range(3)]), "").explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
