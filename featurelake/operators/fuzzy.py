@@ -1,10 +1,11 @@
 """Matching written addresses to a register, with spelling mistakes in the street.
 
-A street with at most ``k`` mistakes keeps at least one of ``k + 1`` equal parts
-unchanged, and near its place. So streets are filed under their parts, a written
-street is looked up by the few stretches that could be such a part, and only streets
-that share one are compared in full. Every step is an equi-join, and texts that
-repeat are matched once.
+Number, postcode and country must agree, and mostly leave few streets, all of which are
+compared. Where they leave many, parts of the streets narrow the choice: a street with
+at most ``k`` mistakes keeps at least one of ``k + 1`` equal parts unchanged, and near
+its place. So streets are filed under their parts, a written street is looked up by the
+few stretches that could be such a part, and only streets that share one are compared in
+full. Every step is an equi-join, and texts that repeat are matched once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AREA = ["country", "postcode"]
+#: Streets of one number and area up to which all are compared.
+FEW_STREETS = 64
 
 
 def plain_text(text) -> Column:
@@ -78,11 +81,15 @@ def match_written_addresses(entries: DataFrame, register: DataFrame, max_edits:
     cuts = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda n: F.struct(
         F.array_join(F.slice(words, F.lit(1), n), " ").alias("number"), F.array_join(F.slice(words, n + 1, F.size(words)), " ").alias("rest")))
     lines = written.select("line", *AREA).distinct().where(F.size(words) > 1)
-    lines = lines.select("line", *AREA, F.inline(cuts)).join(known.select("number", *AREA).distinct(), ["number", *AREA], "left_semi")
-
-    asked = lines.select("*", F.inline(_possible_parts(F.col("rest"), max_edits)))
-    filed = known.select("*", F.inline(_own_parts(F.col("street"), max_edits)))
-    pairs = asked.join(filed, ["number", *AREA, "size", "part", "letters"])
+    numbers = known.groupBy("number", *AREA).agg((F.count("*") > FEW_STREETS).alias("many"))
+    lines = lines.select("line", *AREA, F.inline(cuts)).join(numbers, ["number", *AREA])
+
+    few = lines.where("NOT many").join(known, ["number", *AREA])
+    asked = lines.where("many").select("*", F.inline(_possible_parts(F.col("rest"), max_edits)))
+    filed = known.join(numbers.where("many"), ["number", *AREA], "left_semi").select("*", F.inline(_own_parts(F.col("street"), max_edits)))
+    shared = asked.join(filed, ["number", *AREA, "size", "part", "letters"])
+    compared = ["line", *AREA, "rest", "street", "address"]
+    pairs = few.select(compared).unionByName(shared.select(compared))
     pairs = pairs.withColumn("edits", F.levenshtein("rest", "street", max_edits)).where("edits >= 0")
     best = pairs.groupBy("line", *AREA).agg(F.min(F.struct("edits", "address")).alias("best"))
     return written.join(best, ["line", *AREA], "left").select(

@@ -54,7 +54,9 @@ def addresses_in_buildings(spark: SparkSession, root: str) -> DataFrame:
 def address_register(spark: SparkSession, root: str) -> DataFrame:
     """Current addresses as text; ``x`` and ``y`` are NULL where an address isn't located."""
     rows = _current(spark, root, "addresses", "city_addresses", more=("number", "street", "postcode", "country"))
-    return rows.drop("geometry").join(located_points(rows), "id", "left")
+    rows = rows.withColumn("at", G.point_xy("geometry")).drop("geometry")
+    located = (F.abs("at.x") < float("inf")) & (F.abs("at.y") < float("inf"))
+    return rows.select("*", *[F.when(located, F.col(f"at.{c}")).alias(c) for c in ("x", "y")]).drop("at")
 
 
 def geocode_addresses(spark: SparkSession, root: str, entries: DataFrame, max_edits: int = 2) -> DataFrame:

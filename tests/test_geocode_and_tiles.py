@@ -10,6 +10,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from featurelake.operators import fuzzy
 from featurelake.operators.fuzzy import match_written_addresses
 from featurelake.operators.tiles import write_tiles
 from featurelake.plans import matching as MT
@@ -113,3 +114,14 @@ def test_one_tile_is_read_alone(spark, scratch):
     plan = one._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(zoom" in plan and "EqualTo(x,7)" in plan
     assert write_tiles(df.limit(0), scratch + "/none").count() == 0
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_parts_of_many_streets_lose_no_match(spark, monkeypatch, max_edits):
+    monkeypatch.setattr(fuzzy, "FEW_STREETS", 20)
+    test_written_addresses_agree_with_comparing_all(spark, max_edits)
+
+
+def test_register_reads_each_table_once(spark, sf001, capsys):
+    MT.address_register(spark, sf001).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 2
